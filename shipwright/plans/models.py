@@ -232,17 +232,21 @@ def basic_features(train: DataFrame, test: DataFrame, settings: ForestSettings,
     te = _with_label(test, "test").withColumn("Fare", log1p_fare(F.when(~F.isnan("Fare"), F.col("Fare"))))
     if age is None:
         age = fit_age_imputer(tr, settings, strict=strict_age)
-    tr, te = age.fill(tr), age.fill(te)
     med = median_of(te, "Fare")
-    te = te.withColumn("Fare", F.coalesce(F.col("Fare"), F.lit(med).cast("double")))
-
-    def shape(df):
-        common = _common_columns(df)
-        return df.select("PassengerId", "Split", "Survived", common["Pclass"], common["Sex"], "Age",
-                         "SibSp", "Parch", "Fare", common["EmbarkedC"], common["EmbarkedQ"],
-                         common["EmbarkedS"], common["HasCabin"], common["FamilySize"])
-
-    return Features(shape(tr), shape(te), age)
+    return Features(basic_rows(tr, age, None), basic_rows(te, age, med), age)
+
+
+def basic_rows(df: DataFrame, age: AgeImputer, fare_fill: float | None) -> DataFrame:
+    """Shape one table (``Fare`` already logged) into basic feature rows: ages
+    filled by ``age``, missing fares by ``fare_fill`` when given. Every output row
+    depends on its own input row only, so this also serves streams."""
+    df = age.fill(df)
+    if fare_fill is not None:
+        df = df.withColumn("Fare", F.coalesce(F.col("Fare"), F.lit(fare_fill).cast("double")))
+    common = _common_columns(df)
+    return df.select("PassengerId", "Split", "Survived", common["Pclass"], common["Sex"], "Age",
+                     "SibSp", "Parch", "Fare", common["EmbarkedC"], common["EmbarkedQ"],
+                     common["EmbarkedS"], common["HasCabin"], common["FamilySize"])
 
 
 def extended_features(train: DataFrame, test: DataFrame, settings: ForestSettings,

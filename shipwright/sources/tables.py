@@ -72,8 +72,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Read one of the known tables as a file stream under its declared schema.
 
-    New Parquet files appearing under the table's path become new micro-batches.
+    A table stored as a folder streams its Parquet files; a table stored as one
+    file streams that file (its folder is watched, filtered to the file's name).
+    New files become new micro-batches, ``files_per_batch`` at a time.
     """
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(table_path(data_dir, name)))
+    return stream_path(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
+
+
+def stream_path(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hp) and fs.getFileStatus(hp).isFile():
+        return reader.option("pathGlobFilter", hp.getName()).parquet(hp.getParent().toString())
+    return reader.parquet(path)
