@@ -2,9 +2,10 @@
 
 A running count over a globally sorted column normally needs a window with no
 partitioning (one task) or one partition per group. Here each group's values are
-split into buckets by value range (or by a hash prefix), per-bucket totals are
-aggregated into a small table (groups x buckets rows, a size fixed by the bucket
-count), their prefix sums are broadcast back as offsets, and the running count
+split into buckets by a monotone function of the value (log-scale slices, or a
+hash prefix when ordering by that hash), per-bucket totals are
+aggregated into a small table (groups x occupied buckets; the bucket function
+has a fixed, value-independent range), their prefix sums are broadcast back as offsets, and the running count
 is finished by a window partitioned by (group, bucket). Exact medians,
 interpolated quantiles, the Gini mean difference and stratified ranks all build
 on this.
@@ -16,43 +17,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _group_key(group_cols: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.lit(0)
+def log_buckets(value: Column, per_octave: int = 64) -> Column:
+    """A bucket number that never decreases as ``value`` grows, computed from the
+    value alone: zero has its own bucket, and each power-of-two range of |x| is
+    cut into ``per_octave`` equal slices, mirrored for negative values.
 
-
-def range_buckets(df: DataFrame, group_cols: list[str], value_col: str, buckets: int) -> Column:
-    """Bucket number (0..buckets-1) of ``value_col`` within its group, by approximate
-    value quantiles of the group. Cut points are collected: groups x buckets values."""
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = (df.groupBy(*group_cols)
-            .agg(F.percentile_approx(F.col(value_col).cast("double"), probs, 1000).alias("cuts"))
-            .collect())
-    expr = F.lit(0)
-    v = F.col(value_col).cast("double")
-    for row in cuts:
-        arr = sorted(set(float(x) for x in (row["cuts"] or [])))
-        if not arr:
-            continue
-        b = F.size(F.filter(F.array(*[F.lit(x) for x in arr]), lambda c: c < v))
-        cond = F.lit(True)
-        for g in group_cols:
-            cond = cond & F.col(g).eqNullSafe(F.lit(row[g]))
-        expr = F.when(cond, b).otherwise(expr)
-    return expr
+    Needs no pass over the data, and spreads values evenly on a log scale, so a
+    long right tail (fares) does not pile into one bucket.
+    """
+    v = value.cast("double")
+    a = F.abs(v)
+    e = F.floor(F.log2(a))
+    slot = e * F.lit(per_octave) + F.floor(F.lit(float(per_octave)) * (a / F.pow(F.lit(2.0), e) - F.lit(1.0)))
+    slot = F.when(a == F.lit(float("inf")), F.lit(1 << 40)).otherwise(slot.cast("long") + F.lit(1 << 20))
+    return (F.when(v == F.lit(0.0), F.lit(0)).when(v > 0, slot).otherwise(-slot)).cast("long")
 
 
 def running_count(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                  weight_col: str | None = None, bucket: Column | None = None,
-                  buckets: int = 64) -> DataFrame:
+                  weight_col: str | None = None, bucket: Column | None = None) -> DataFrame:
     """Add ``__C`` (inclusive running weight in ``order_cols`` order within the group)
     and ``__n`` (group total weight).
 
-    ``bucket`` must be monotone in the order (e.g. a hash prefix when ordering by
-    that hash); by default value-range buckets of the first order column are used.
+    ``bucket`` must not decrease along the order (e.g. a hash prefix when ordering
+    by that hash); by default log-scale buckets of the first (numeric) order column.
     """
     w = F.col(weight_col) if weight_col else F.lit(1)
     if bucket is None:
-        bucket = range_buckets(df, group_cols, order_cols[0], buckets)
+        bucket = log_buckets(F.col(order_cols[0]))
     b = df.withColumn("__b", bucket).withColumn("__w", w.cast("long"))
     totals = b.groupBy(*group_cols, "__b").agg(F.sum("__w").alias("__bt"))
     gw = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
@@ -69,7 +60,7 @@ def running_count(df: DataFrame, group_cols: list[str], order_cols: list[str],
 
 
 def _join_small(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
-    """Join a table of groups x buckets rows (bounded by the bucket count) by broadcast."""
+    """Join a table of groups x occupied buckets (bounded by the bucket function's range) by broadcast."""
     cond = None
     renamed = small.select(*[F.col(k).alias(f"__s_{k}") for k in keys],
                            *[c for c in small.columns if c not in keys])
@@ -86,7 +77,7 @@ def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFr
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
-                    probs: dict[str, float], buckets: int = 64) -> DataFrame:
+                    probs: dict[str, float]) -> DataFrame:
     """Exact interpolated quantiles per group, one row per group with known values.
 
     Quantile p sits at position h = 1 + (n - 1) p of the sorted values; the result
@@ -96,7 +87,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     beforehand (pass NaN-free data).
     """
     vc = value_counts(df, group_cols, value_col)
-    rc = running_count(vc, group_cols, [value_col], "c", buckets=buckets)
+    rc = running_count(vc, group_cols, [value_col], "c")
     aggs = [F.max("__n").alias("n")]
     for name, p in probs.items():
         h = F.lit(1.0) + (F.col("__n") - F.lit(1)) * F.lit(float(p))
@@ -118,8 +109,7 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out: str
     return exact_quantiles(df, group_cols, value_col, {out: 0.5})
 
 
-def gini_mean_difference(df: DataFrame, group_cols: list[str], value_col: str,
-                         buckets: int = 64) -> DataFrame:
+def gini_mean_difference(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
     """Per group: n, gmd (mean |xi - xj| over ordered pairs i != j) and info
     ((1 - sum (c/n)^3) / (1 - 1/n^2)), both NULL for n < 2.
 
@@ -127,7 +117,7 @@ def gini_mean_difference(df: DataFrame, group_cols: list[str], value_col: str,
     sum is 2 * sum v c (2C - c - n); no pairs are materialised.
     """
     vc = value_counts(df, group_cols, value_col)
-    rc = running_count(vc, group_cols, [value_col], "c", buckets=buckets)
+    rc = running_count(vc, group_cols, [value_col], "c")
     v, c, C, n = (F.col(value_col).cast("double"), F.col("c").cast("double"),
                   F.col("__C").cast("double"), F.col("__n").cast("double"))
     agg = rc.groupBy(*group_cols).agg(

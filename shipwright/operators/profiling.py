@@ -142,7 +142,7 @@ def _known_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
     return melt(df, columns).filter(~F.col("missing")).select("column_name", "number_value")
 
 
-def describe_numeric(df: DataFrame, columns: list[str], buckets: int = 64) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, n, mean, sum, min, max, p05..p95) over known values; exact
     quantiles interpolated at position 1 + (n - 1) p."""
     known = _known_numbers(df, columns).persist()
@@ -150,25 +150,25 @@ def describe_numeric(df: DataFrame, columns: list[str], buckets: int = 64) -> Da
         F.count(F.lit(1)).alias("n"), F.avg("number_value").alias("mean"),
         F.sum("number_value").alias("sum"), F.min("number_value").alias("min"),
         F.max("number_value").alias("max"))
-    q = exact_quantiles(known, ["column_name"], "number_value", QUANTILES, buckets=buckets).drop("n")
+    q = exact_quantiles(known, ["column_name"], "number_value", QUANTILES).drop("n")
     out = _column_list(df.sparkSession, columns).join(moments, "column_name", "left") \
         .join(q, "column_name", "left")
     return out.select("column_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
                       "mean", "sum", "min", "max", *QUANTILES.keys())
 
 
-def column_median(df: DataFrame, columns: list[str], buckets: int = 64) -> DataFrame:
+def column_median(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, median, n): exact median of known values (NULL when n is 0)."""
     known = _known_numbers(df, columns)
-    q = exact_quantiles(known, ["column_name"], "number_value", {"median": 0.5}, buckets=buckets)
+    q = exact_quantiles(known, ["column_name"], "number_value", {"median": 0.5})
     return _column_list(df.sparkSession, columns).join(q, "column_name", "left") \
         .select("column_name", "median", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def describe_spread(df: DataFrame, columns: list[str], buckets: int = 64) -> DataFrame:
+def describe_spread(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, n, gmd, info): Gini mean difference and the tie measure."""
     known = _known_numbers(df, columns)
-    g = gini_mean_difference(known, ["column_name"], "number_value", buckets=buckets)
+    g = gini_mean_difference(known, ["column_name"], "number_value")
     return _column_list(df.sparkSession, columns).join(g, "column_name", "left") \
         .select("column_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "gmd", "info")
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwright.functions.missing import known_value
 from shipwright.operators.approx import approx_quantiles, heavy_hitters
 from shipwright.operators.profiling import QUANTILES, melt
 from shipwright.plans.common import passengers, per_table
@@ -28,14 +27,18 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog distinct counts of known values of every column (1% target error).
 
     Repeated rows cannot change a distinct count, so the tables are read as
-    stored, without a de-duplicating shuffle.
+    stored, without a de-duplicating shuffle. Columns are melted into
+    (column_name, value) rows and each value is hashed to 64 bits, so one sketch
+    buffer per column serves every type; numbers hash by value (-0.0 as 0.0).
     """
     def count(df):
-        aggs = [F.approx_count_distinct(known_value(c, df.schema[c].dataType), 0.01).alias(c) for c in df.columns]
-        wide = df.agg(*aggs)
-        items = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("distinct_est"))
-                 for c in df.columns]
-        return wide.select(F.explode(F.array(*items)).alias("m")).select("m.*")
+        m = melt(df, df.columns).filter(~F.col("missing"))
+        num = F.when(F.col("number_value") == F.lit(0.0), F.lit(0.0)).otherwise(F.col("number_value"))
+        est = m.groupBy("column_name").agg(
+            F.approx_count_distinct(F.xxhash64("text_value", num), 0.01).cast("long").alias("distinct_est"))
+        cols = spark.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "column_name string, __pos int")
+        return cols.join(est, "column_name", "left").select(
+            "column_name", F.coalesce("distinct_est", F.lit(0)).cast("long").alias("distinct_est"))
     return per_table(spark, data_dir, count, distinct=False)
 
 
