@@ -50,6 +50,21 @@ def title_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return un.unionByName(an)
 
 
+_TITLES_SQL = f"""
+  SELECT 'train' AS Split, Survived, Name, Fare FROM ({DISTINCT_TRAIN_SQL})
+  UNION ALL SELECT 'test', NULL, Name, Fare FROM ({DISTINCT_TEST_SQL})
+"""
+_U = f"nullif(regexp_extract(Name, '({_TITLE_ALT})', 1), '')"
+_A = f"nullif(regexp_extract(Name, '(?:^|[^\\pL\\pN])(({_TITLE_ALT})\\.)', 2), '')"
+
+TITLE_CENSUS_SQL = f"""
+WITH p AS ({_TITLES_SQL})
+SELECT 'unanchored' AS mode, Split, {_U} AS Title, count(*) AS n FROM p GROUP BY ALL
+UNION ALL
+SELECT 'anchored', Split, {_A}, count(*) FROM p GROUP BY ALL
+"""
+
+
 def extract_deck_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deck letter ('U' without a cabin) and the cabin-known flag."""
     return union_all([
@@ -91,6 +106,19 @@ def factor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("column_name", F.col("value").alias("level"), code.cast("int").alias("code"), "n")
 
 
+FACTOR_LEVELS_SQL = f"""
+WITH p AS ({DISTINCT_TRAIN_SQL}),
+v AS (
+  SELECT 'Title' AS column_name, {_U} AS level FROM p
+  UNION ALL SELECT 'Deck', CASE WHEN Cabin IS NULL OR Cabin = '' THEN 'U' ELSE substr(Cabin, 1, 1) END FROM p
+  UNION ALL SELECT 'Embarked', nullif(Embarked, '') FROM p
+  UNION ALL SELECT 'Sex', nullif(Sex, '') FROM p
+), c AS (SELECT column_name, level, count(*) AS n FROM v WHERE level IS NOT NULL GROUP BY ALL)
+SELECT column_name, level, CAST(row_number() OVER (PARTITION BY column_name ORDER BY level) AS INT) AS code, n
+FROM c
+"""
+
+
 def one_hot_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Port indicators in long form, levels fitted on labeled passengers."""
     from shipwright.operators.encoders import fit_levels
@@ -106,6 +134,17 @@ def one_hot_port(spark: SparkSession, data_dir: str) -> DataFrame:
                       .select("PassengerId", "Split", "m.feature", "m.indicator") for df in frames])
 
 
+ONE_HOT_PORT_SQL = f"""
+WITH tr AS ({DISTINCT_TRAIN_SQL}),
+lv AS (SELECT DISTINCT Embarked AS level FROM tr WHERE Embarked <> ''),
+p AS (SELECT PassengerId, 'train' AS Split, Embarked FROM tr
+      UNION ALL SELECT PassengerId, 'test', Embarked FROM ({DISTINCT_TEST_SQL}))
+SELECT PassengerId, Split, 'Embarked' || level AS feature,
+       CAST(CASE WHEN Embarked = level THEN 1 ELSE 0 END AS INT) AS indicator
+FROM p, lv
+"""
+
+
 def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category values of unlabeled passengers never shown by labeled passengers."""
     seen = category_values(passengers(spark, data_dir, TRAIN)).select("column_name", "value").distinct()
@@ -162,6 +201,16 @@ def survival_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("rate", F.col("survived") / F.col("n"))
 
 
+SURVIVAL_BY_TITLE_SQL = f"""
+WITH p AS ({DISTINCT_TRAIN_SQL}),
+t AS (SELECT 'unanchored' AS mode, {_U} AS Title, Survived FROM p
+      UNION ALL SELECT 'anchored', {_A}, Survived FROM p)
+SELECT mode, Title, count(*) AS n, count(*) FILTER (WHERE Survived = 1) AS survived,
+       count(*) FILTER (WHERE Survived = 1) / count(*) AS rate
+FROM t GROUP BY mode, Title
+"""
+
+
 def median_age_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median known age per unanchored title, with known and missing counts."""
     df = passengers(spark, data_dir, TRAIN).select(
@@ -193,6 +242,14 @@ def reorder_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select("Title", "mean_fare", "n", level.cast("int").alias("level"))
 
 
+REORDER_LEVELS_SQL = f"""
+WITH p AS ({DISTINCT_TRAIN_SQL}),
+t AS (SELECT {_U} AS Title, Fare FROM p WHERE Fare IS NOT NULL AND NOT isnan(Fare)),
+a AS (SELECT Title, avg(Fare) AS mean_fare, count(*) AS n FROM t WHERE Title IS NOT NULL GROUP BY Title)
+SELECT Title, mean_fare, n, CAST(row_number() OVER (ORDER BY mean_fare, Title) AS INT) AS level FROM a
+"""
+
+
 def group_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers in the same table sharing each passenger's exact ticket."""
     return union_all([

@@ -111,6 +111,47 @@ SELECT column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY
 """
 
 
+_TEXT = {"Name", "Sex", "Ticket", "Cabin", "Embarked"}
+_DOUBLE = {"Age", "Fare"}
+_TYPES = {"PassengerId": "bigint", "Survived": "int", "Pclass": "int", "Name": "string", "Sex": "string",
+          "Age": "double", "SibSp": "int", "Parch": "int", "Ticket": "string", "Fare": "double",
+          "Cabin": "string", "Embarked": "string"}
+_TABLE_COLUMNS = {
+    "passengers_train": list(_TYPES),
+    "passengers_test": [c for c in _TYPES if c != "Survived"],
+}
+
+
+def _missing_sql(c: str) -> str:
+    if c in _TEXT:
+        return f"({c} IS NULL OR {c} = '')"
+    if c in _DOUBLE:
+        return f"({c} IS NULL OR isnan({c}))"
+    return f"({c} IS NULL)"
+
+
+def _per_column_sql(body, distinct: bool = True) -> str:
+    parts = []
+    for t, cte in (("passengers_train", DISTINCT_TRAIN_SQL), ("passengers_test", DISTINCT_TEST_SQL)):
+        src = f"({cte})" if distinct else t
+        for pos, c in enumerate(_TABLE_COLUMNS[t], start=1):
+            parts.append(f"SELECT '{t}' AS source_table, '{c}' AS column_name, {body(c, pos)} FROM {src}")
+    return "\nUNION ALL\n".join(parts)
+
+
+MISSING_COUNT_SQL = _per_column_sql(
+    lambda c, pos: f"count(*) AS rows, count(*) FILTER (WHERE {_missing_sql(c)}) AS missing")
+
+DESCRIBE_COUNTS_SQL = _per_column_sql(
+    lambda c, pos: f"count(*) FILTER (WHERE NOT {_missing_sql(c)}) AS known, "
+                   f"count(*) FILTER (WHERE {_missing_sql(c)}) AS missing, "
+                   f"count(DISTINCT CASE WHEN NOT {_missing_sql(c)} THEN {c} END) AS distinct_values")
+
+STRUCTURE_SUMMARY_SQL = _per_column_sql(
+    lambda c, pos: f"CAST({pos} AS INT) AS position, '{_TYPES[c]}' AS type, count(*) AS rows, "
+                   f"count(DISTINCT {c}) AS distinct_values", distinct=False)
+
+
 def describe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known, missing and distinct value counts per column of both tables."""
     return per_table(spark, data_dir, lambda df: profiling.describe_counts(df))
@@ -154,6 +195,47 @@ def fare_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataF
     return profiling.histogram(df, measures, bins)
 
 
+def _spread_sql() -> str:
+    parts = []
+    for t, cte in (("passengers_train", DISTINCT_TRAIN_SQL), ("passengers_test", DISTINCT_TEST_SQL)):
+        for c in SPREAD_COLUMNS:
+            parts.append(f"""SELECT '{t}' AS source_table, '{c}' AS column_name, n,
+  CASE WHEN n >= 2 THEN 2 * s / (n * (n - 1.0)) END AS gmd,
+  CASE WHEN n >= 2 THEN (1 - cube) / (1 - 1 / (n * n * 1.0)) END AS info
+FROM (SELECT coalesce(max(n), 0) AS n, sum(v * c * (2 * cc - c - n)) AS s, sum(power(c / n, 3)) AS cube
+      FROM (SELECT v, c, sum(c) OVER (ORDER BY v) AS cc, sum(c) OVER () AS n
+            FROM (SELECT {c} AS v, count(*) * 1.0 AS c FROM ({cte})
+                  WHERE {c} IS NOT NULL AND NOT isnan({c}) GROUP BY {c})))""")
+    return "\nUNION ALL\n".join(parts)
+
+
+DESCRIBE_SPREAD_SQL = _spread_sql()
+
+FARE_HISTOGRAMS_SQL = f"""
+WITH p AS ({DISTINCT_TRAIN_SQL}),
+g AS (SELECT *, count(*) OVER (PARTITION BY Ticket) AS gs FROM p),
+m AS (
+  SELECT 'fare' AS measure, Fare AS x FROM g
+  UNION ALL SELECT 'log_fare', ln(1 + Fare) FROM g
+  UNION ALL SELECT 'fare_per_person', Fare / gs FROM g
+  UNION ALL SELECT 'log_fare_per_person', ln(1 + Fare / gs) FROM g
+), k AS (SELECT * FROM m WHERE x IS NOT NULL AND NOT isnan(x)),
+r AS (SELECT measure, min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 19.0 AS w FROM k GROUP BY measure),
+bins AS (
+  SELECT r.measure, CAST(b.i AS INT) AS bin,
+         CASE WHEN hi = lo THEN lo ELSE lo + (b.i - 0.5) * w END AS lower,
+         CASE WHEN hi = lo THEN lo ELSE lo + (b.i + 0.5) * w END AS upper
+  FROM r, range(20) b(i) WHERE hi > lo OR b.i = 0
+), c AS (
+  SELECT k.measure, CASE WHEN hi = lo THEN 0
+                    ELSE least(greatest(CAST(ceil((x - lo) / w - 0.5) AS INT), 0), 19) END AS bin,
+         count(*) AS n
+  FROM k JOIN r USING (measure) GROUP BY ALL
+)
+SELECT bins.measure, bins.bin, lower, upper, coalesce(n, 0) AS n FROM bins LEFT JOIN c USING (measure, bin)
+"""
+
+
 def rank_by_frequency(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top k tickets by labeled passengers, ties by ticket text."""
     from pyspark.sql import Window

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwright.plans.common import passengers, union_all
+from shipwright.plans.common import DISTINCT_TEST_SQL, DISTINCT_TRAIN_SQL, passengers, union_all
 from shipwright.session import work_dir
 from shipwright.sources.csv import read_csv, write_csv
 from shipwright.sources.tables import TEST, TEST_SCHEMA, TRAIN, read_table
@@ -45,6 +45,11 @@ def violations(df: DataFrame, table: str) -> DataFrame:
                         "v.number_value")
 
 
+VALIDATE_PASSENGERS_SQL = f"""
+SELECT 'passengers_train' AS source_table, PassengerId, 'Survived' AS column_name, NULL::VARCHAR AS text_value, CAST(Survived AS DOUBLE) AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Survived IS NULL OR Survived NOT IN (0, 1)\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Pclass' AS column_name, NULL::VARCHAR AS text_value, CAST(Pclass AS DOUBLE) AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Pclass IS NULL OR Pclass NOT IN (1, 2, 3)\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Sex' AS column_name, Sex AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Sex IS NULL OR Sex NOT IN ('male', 'female')\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Embarked' AS column_name, Embarked AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Embarked IS NOT NULL AND Embarked NOT IN ('C', 'Q', 'S', '')\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Age' AS column_name, NULL::VARCHAR AS text_value, CAST(Age AS DOUBLE) AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Age IS NOT NULL AND (isnan(Age) OR Age < 0)\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Fare' AS column_name, NULL::VARCHAR AS text_value, CAST(Fare AS DOUBLE) AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Fare IS NOT NULL AND (isnan(Fare) OR Fare < 0)\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'SibSp' AS column_name, NULL::VARCHAR AS text_value, CAST(SibSp AS DOUBLE) AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE SibSp IS NULL OR SibSp < 0\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Parch' AS column_name, NULL::VARCHAR AS text_value, CAST(Parch AS DOUBLE) AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Parch IS NULL OR Parch < 0\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Name' AS column_name, Name AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Name IS NULL OR Name = ''\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Ticket' AS column_name, Ticket AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Ticket IS NULL OR Ticket = ''\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Pclass' AS column_name, NULL::VARCHAR AS text_value, CAST(Pclass AS DOUBLE) AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Pclass IS NULL OR Pclass NOT IN (1, 2, 3)\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Sex' AS column_name, Sex AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Sex IS NULL OR Sex NOT IN ('male', 'female')\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Embarked' AS column_name, Embarked AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Embarked IS NOT NULL AND Embarked NOT IN ('C', 'Q', 'S', '')\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Age' AS column_name, NULL::VARCHAR AS text_value, CAST(Age AS DOUBLE) AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Age IS NOT NULL AND (isnan(Age) OR Age < 0)\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Fare' AS column_name, NULL::VARCHAR AS text_value, CAST(Fare AS DOUBLE) AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Fare IS NOT NULL AND (isnan(Fare) OR Fare < 0)\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'SibSp' AS column_name, NULL::VARCHAR AS text_value, CAST(SibSp AS DOUBLE) AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE SibSp IS NULL OR SibSp < 0\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Parch' AS column_name, NULL::VARCHAR AS text_value, CAST(Parch AS DOUBLE) AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Parch IS NULL OR Parch < 0\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Name' AS column_name, Name AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Name IS NULL OR Name = ''\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Ticket' AS column_name, Ticket AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Ticket IS NULL OR Ticket = ''
+"""
+
+
 def validate_passengers(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Every domain violation in both tables, written to a quarantine table."""
     path = quarantine_path or work_dir(spark, "quarantine")
@@ -65,6 +70,15 @@ def dedupe_passengers(spark: SparkSession, data_dir: str, out_path: str | None =
     return out
 
 
+DEDUPE_PASSENGERS_SQL = DISTINCT_TRAIN_SQL
+
+CSV_ROUND_TRIP_SQL = """
+SELECT PassengerId, Pclass, Name, Sex, Age, SibSp, Parch, Ticket, Fare, nullif(Cabin, '') AS Cabin,
+       nullif(Embarked, '') AS Embarked
+FROM passengers_test
+"""
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The unlabeled table written as CSV files with a header and read back under
     the declared schema."""
