@@ -34,7 +34,7 @@ def unscaled_importance(spark: SparkSession, model: RandomForestClassificationMo
     is read from the saved model (``model_path``), a Spark job over the forest.
     Returns (feature, overall, share, rank), every design column included.
     """
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     nodes = spark.read.parquet(f"{model_path}/data")
     n_trees = len(model.trees)
     splits = (nodes.filter(F.col("nodeData.leftChild") >= 0)

@@ -4,13 +4,18 @@
 single grouped ``max(struct(...))``, combined map-side, so arrival order never
 matters and repeats collapse. ``SnapshotTable`` stores the merged result as
 numbered Parquet versions under one folder; a merge reads the newest complete
-version, folds a batch in and writes the next version. Writing version
-``n`` is idempotent (overwrite), so a batch replayed after a failure produces the
-same table.
+version below the one it writes, folds a batch in and writes the next version.
+
+Nothing is ever overwritten or deleted: each write goes to a fresh attempt
+folder ``v=<n>.<id>``, and a version counts once its attempt has committed
+(``_SUCCESS``). Writing a version that already has a committed attempt is a
+no-op, so a batch replayed after a failure leaves the table as it was.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,54 +29,76 @@ def latest_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> Dat
         .select(*df.columns)
 
 
-class SnapshotTable:
-    """A table keyed by ``keys`` holding the latest row per key, stored as versions."""
+class CommittedFolders:
+    """Write-once folders named ``<prefix><n>.<id>`` under ``path``; the committed
+    attempt of each number is found by its ``_SUCCESS`` marker."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], order_cols: list[str]):
-        self.spark, self.path, self.keys, self.order_cols = spark, path.rstrip("/"), keys, order_cols
+    def __init__(self, spark: SparkSession, path: str, prefix: str):
+        self.spark, self.path, self.prefix = spark, path.rstrip("/"), prefix
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def versions(self) -> list[int]:
-        fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm, root
+
+    def committed(self) -> dict[int, str]:
+        """Number -> folder of its committed attempt (the first found)."""
+        fs, jvm, root = self._fs()
         if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
+            return {}
+        out = {}
+        for st in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+            if not name.startswith(self.prefix):
+                continue
+            num = name[len(self.prefix):].split(".", 1)[0]
+            if num.isdigit() and int(num) not in out and \
+                    fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out[int(num)] = f"{self.path}/{name}"
+        return out
+
+    def write(self, rows: DataFrame, number: int) -> str:
+        """Write ``rows`` as ``number`` unless it is already committed; returns its folder."""
+        done = self.committed().get(number)
+        if done is not None:
+            return done
+        folder = f"{self.path}/{self.prefix}{number}.{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(folder)
+        return folder
+
+
+class SnapshotTable:
+    """A table keyed by ``keys`` holding the latest row per key, stored as versions."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order_cols: list[str]):
+        self.spark, self.path, self.keys, self.order_cols = spark, path.rstrip("/"), keys, order_cols
+        self._folders = CommittedFolders(spark, self.path, "v=")
+
+    def versions(self) -> list[int]:
+        return sorted(self._folders.committed())
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        vs = self.versions() if version is None else [version]
-        if not vs:
+        committed = self._folders.committed()
+        if not committed:
             return None
-        return self.spark.read.parquet(f"{self.path}/v={vs[-1]}")
+        v = max(committed) if version is None else version
+        return self.spark.read.parquet(committed[v]) if v in committed else None
+
+    def base(self, version: int) -> DataFrame | None:
+        """The newest committed version below ``version``."""
+        vs = [v for v in self.versions() if v < version]
+        return self.read(vs[-1]) if vs else None
 
     def merge(self, batch: DataFrame, version: int | None = None) -> DataFrame:
         """Fold ``batch`` into the newest version below ``version`` and write ``version``
         (default: one past the newest). Returns the new version."""
-        existing = self.versions()
         if version is None:
+            existing = self.versions()
             version = (existing[-1] + 1) if existing else 1
-        base_versions = [v for v in existing if v < version]
-        base = self.read(base_versions[-1]) if base_versions else None
+        base = self.base(version)
         rows = batch if base is None else base.unionByName(batch.select(*base.columns))
-        merged = latest_per_key(rows, self.keys, self.order_cols)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        return self.read(version)
+        return self.spark.read.parquet(self._folders.write(latest_per_key(rows, self.keys, self.order_cols), version))
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
-        """Write ``rows`` as ``version`` as they are (no merge); idempotent."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        return self.read(version)
-
-    def base(self, version: int) -> DataFrame | None:
-        """The newest complete version below ``version``."""
-        vs = [v for v in self.versions() if v < version]
-        return self.read(vs[-1]) if vs else None
+        """Write ``rows`` as ``version`` as they are (no merge)."""
+        return self.spark.read.parquet(self._folders.write(rows, version))

@@ -44,7 +44,7 @@ def running_count(df: DataFrame, group_cols: list[str], order_cols: list[str],
     w = F.col(weight_col) if weight_col else F.lit(1)
     if bucket is None:
         bucket = log_buckets(F.col(order_cols[0]))
-    b = df.withColumn("__b", bucket).withColumn("__w", w.cast("long"))
+    b = df.withColumn("__b", bucket).withColumn("__w", w.cast("long")).persist()
     totals = b.groupBy(*group_cols, "__b").agg(F.sum("__w").alias("__bt"))
     gw = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
     offsets = (totals
@@ -77,18 +77,22 @@ def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFr
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
-                    probs: dict[str, float]) -> DataFrame:
+                    probs: dict[str, float], moments: bool = False) -> DataFrame:
     """Exact interpolated quantiles per group, one row per group with known values.
 
     Quantile p sits at position h = 1 + (n - 1) p of the sorted values; the result
     interpolates linearly between the values at ranks floor(h) and ceil(h). The
     value at rank r is the smallest value whose running count reaches r, found by
     a conditional ``min`` in one grouped aggregate. NULL values must be removed
-    beforehand (pass NaN-free data).
+    beforehand (pass NaN-free data). With ``moments``, the same aggregate also
+    returns mean, sum, min and max.
     """
     vc = value_counts(df, group_cols, value_col)
     rc = running_count(vc, group_cols, [value_col], "c")
     aggs = [F.max("__n").alias("n")]
+    if moments:
+        v, c = F.col(value_col).cast("double"), F.col("c").cast("double")
+        aggs += [F.sum(v * c).alias("sum"), F.min(v).alias("min"), F.max(v).alias("max")]
     for name, p in probs.items():
         h = F.lit(1.0) + (F.col("__n") - F.lit(1)) * F.lit(float(p))
         lo, hi = F.floor(h), F.ceil(h)
@@ -96,12 +100,14 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
         aggs.append(F.min(F.when(F.col("__C") >= hi, F.col(value_col))).alias(f"__hi_{name}"))
         aggs.append(F.max(h - lo).alias(f"__fr_{name}"))
     out = rc.groupBy(*group_cols).agg(*aggs)
+    cols = [F.col(c) for c in out.columns if not c.startswith("__")]
     for name in probs:
         lo, hi, fr = F.col(f"__lo_{name}"), F.col(f"__hi_{name}"), F.col(f"__fr_{name}")
-        out = out.withColumn(name, F.when(fr == F.lit(0.0), lo.cast("double"))
-                             .otherwise(lo + (hi - lo) * fr).cast("double"))
-        out = out.drop(f"__lo_{name}", f"__hi_{name}", f"__fr_{name}")
-    return out
+        cols.append(F.when(fr == F.lit(0.0), lo.cast("double")).otherwise(lo + (hi - lo) * fr)
+                    .cast("double").alias(name))
+    if moments:
+        cols.append((F.col("sum") / F.col("n")).alias("mean"))
+    return out.select(*cols)
 
 
 def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out: str = "median") -> DataFrame:

@@ -138,37 +138,50 @@ def structure_summary(df: DataFrame) -> DataFrame:
 QUANTILES = {"p05": 0.05, "p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90, "p95": 0.95}
 
 
-def _known_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
-    return melt(df, columns).filter(~F.col("missing")).select("column_name", "number_value")
+def known_numbers(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
+    """(keep..., column_name, number_value) for the known (not NULL/NaN) values."""
+    keep = keep or []
+    return melt(df, columns, keep).filter(~F.col("missing")).select(*keep, "column_name", "number_value")
+
+
+def _all_groups(df: DataFrame, expected: DataFrame, group_cols: list[str]) -> DataFrame:
+    return expected.join(df, group_cols, "left")
+
+
+def numeric_summary(known: DataFrame, group_cols: list[str]) -> DataFrame:
+    """(group..., n, mean, sum, min, max, p05..p95) from long (group..., number_value)
+    rows: one pipeline of value counts, bucketed running counts and one aggregate."""
+    return exact_quantiles(known, group_cols, "number_value", QUANTILES, moments=True) \
+        .select(*group_cols, "n", "mean", "sum", "min", "max", *QUANTILES)
 
 
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, n, mean, sum, min, max, p05..p95) over known values; exact
     quantiles interpolated at position 1 + (n - 1) p."""
-    known = _known_numbers(df, columns).persist()
-    moments = known.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("number_value").alias("mean"),
-        F.sum("number_value").alias("sum"), F.min("number_value").alias("min"),
-        F.max("number_value").alias("max"))
-    q = exact_quantiles(known, ["column_name"], "number_value", QUANTILES).drop("n")
-    out = _column_list(df.sparkSession, columns).join(moments, "column_name", "left") \
-        .join(q, "column_name", "left")
+    out = _all_groups(numeric_summary(known_numbers(df, columns), ["column_name"]),
+                      _column_list(df.sparkSession, columns), ["column_name"])
     return out.select("column_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-                      "mean", "sum", "min", "max", *QUANTILES.keys())
+                      "mean", "sum", "min", "max", *QUANTILES)
+
+
+def median_summary(known: DataFrame, group_cols: list[str]) -> DataFrame:
+    return exact_quantiles(known, group_cols, "number_value", {"median": 0.5})
 
 
 def column_median(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, median, n): exact median of known values (NULL when n is 0)."""
-    known = _known_numbers(df, columns)
-    q = exact_quantiles(known, ["column_name"], "number_value", {"median": 0.5})
+    q = median_summary(known_numbers(df, columns), ["column_name"])
     return _column_list(df.sparkSession, columns).join(q, "column_name", "left") \
         .select("column_name", "median", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
+def spread_summary(known: DataFrame, group_cols: list[str]) -> DataFrame:
+    return gini_mean_difference(known, group_cols, "number_value")
+
+
 def describe_spread(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, n, gmd, info): Gini mean difference and the tie measure."""
-    known = _known_numbers(df, columns)
-    g = gini_mean_difference(known, ["column_name"], "number_value")
+    g = spread_summary(known_numbers(df, columns), ["column_name"])
     return _column_list(df.sparkSession, columns).join(g, "column_name", "left") \
         .select("column_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "gmd", "info")
 

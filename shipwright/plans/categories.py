@@ -211,6 +211,24 @@ FROM t GROUP BY mode, Title
 """
 
 
+def survival_by_family_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival counts and rates of labeled passengers per family size
+    (SibSp + Parch + 1); passengers with an unknown count form the NULL group."""
+    from shipwright.functions.numeric import family_size
+    return passengers(spark, data_dir, TRAIN).groupBy(family_size("SibSp", "Parch").alias("FamilySize")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("Survived") == 1).cast("long").alias("survived"),
+    ).withColumn("rate", F.col("survived") / F.col("n"))
+
+
+SURVIVAL_BY_FAMILY_SIZE_SQL = f"""
+WITH p AS ({DISTINCT_TRAIN_SQL})
+SELECT CAST(SibSp + Parch + 1 AS INT) AS FamilySize, count(*) AS n,
+       count(*) FILTER (WHERE Survived = 1) AS survived, count(*) FILTER (WHERE Survived = 1) / count(*) AS rate
+FROM p GROUP BY 1
+"""
+
+
 def median_age_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median known age per unanchored title, with known and missing counts."""
     df = passengers(spark, data_dir, TRAIN).select(

@@ -38,6 +38,19 @@ def per_table(spark: SparkSession, data_dir: str, fn, distinct: bool = True) ->
     return union_all(frames)
 
 
+def long_both(spark: SparkSession, data_dir: str, melt_fn) -> DataFrame:
+    """``melt_fn(df, keep)`` applied to both tables' distinct passengers and stacked,
+    tagged with source_table, so one pipeline profiles both tables."""
+    frames = [melt_fn(passengers(spark, data_dir, t).withColumn("source_table", F.lit(t)), ["source_table"])
+              for t in TABLES]
+    return union_all(frames)
+
+
+def table_columns(spark: SparkSession, columns: list[str]) -> DataFrame:
+    """Every (source_table, column_name) pair, in table then column order."""
+    return spark.createDataFrame([(t, c) for t in TABLES for c in columns], "source_table string, column_name string")
+
+
 # Reusable CTE text for the oracle queries: distinct passengers of each table.
 DISTINCT_TRAIN_SQL = ("SELECT * FROM passengers_train "
                       "QUALIFY row_number() OVER (PARTITION BY PassengerId ORDER BY PassengerId) = 1")

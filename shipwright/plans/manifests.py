@@ -47,7 +47,7 @@ def ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> IngestRes
     spark = lines.sparkSession
     parsed = parse_lines(lines).persist()
     parsed.filter(F.col("reason").isNotNull()) \
-        .select("file_name", "line_no", "line", "reason").write.mode("overwrite").parquet(quarantine_path)
+        .select("file_name", "line_no", "line", "reason").write.mode("errorifexists").parquet(quarantine_path)
     good = parsed.filter(F.col("reason").isNull() & F.col("PassengerId").isNotNull()) \
         .select(*COLUMNS, "file_name", "received_at", "line_no")
     table = SnapshotTable(spark, table_path, ["PassengerId"], ORDER)
@@ -65,16 +65,16 @@ def ingest_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def score_ingested_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested passengers scored by the version 4 models, saved and loaded back."""
     from shipwright.plans.models import ForestSettings, extended_features, load_age_imputer, load_survival
-    from shipwright.plans.recipes import run_extended
+    from shipwright.plans.recipes import fitted_extended
     out = work_dir(spark, "score-manifests")
-    run = run_extended(spark, data_dir, f"{out}/models")
-    age = load_age_imputer(f"{out}/models/age_model")
-    survival = load_survival(f"{out}/models/survival_model", run.survival.feature_names)
+    run = fitted_extended(spark, data_dir)
+    age = load_age_imputer(f"{run.out_dir}/age_model")
+    survival = load_survival(f"{run.out_dir}/survival_model", run.survival.feature_names)
     current = ingest(read_table(spark, data_dir, "manifest_lines"), f"{out}/passengers", f"{out}/quarantine").current
     given = current.select("PassengerId", F.col("Survived").alias("Survived_given"))
     feats = extended_features(passengers(spark, data_dir, TRAIN), current.drop("file_name", "received_at"),
                               ForestSettings(), age=age)
     preds = survival.predict(feats.test).withColumnRenamed("Survived", "Survived_pred")
     result = given.join(preds, "PassengerId")
-    result.write.mode("overwrite").parquet(f"{out}/predictions")
+    result.write.mode("errorifexists").parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions").select("PassengerId", "Survived_given", "Survived_pred")

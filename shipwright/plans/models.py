@@ -46,7 +46,7 @@ class ForestSettings:
     seed: int = 666
     folds: int = 10
     num_trees: int = 20
-    max_depth: int = 6
+    max_depth: int = 5
     parallelism: int = 8
     age_grid_length: int = 3
     basic_grid_length: int = 5
@@ -139,7 +139,7 @@ class AgeImputer:
         return out.select(*cols, miss.alias("Imputed"))
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
+        self.model.write().save(path)
 
 
 def fit_age_imputer(train: DataFrame, settings: ForestSettings, strict: bool = True) -> AgeImputer:

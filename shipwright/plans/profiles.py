@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shipwright.functions.numeric import log1p_fare, per_member_share
 from shipwright.operators import profiling
 from shipwright.operators.skew import attach_group_count
-from shipwright.plans.common import DISTINCT_TEST_SQL, DISTINCT_TRAIN_SQL, passengers, per_table
+from shipwright.plans.common import (DISTINCT_TEST_SQL, DISTINCT_TRAIN_SQL, long_both, passengers, per_table,
+                                     table_columns)
 from shipwright.sources.tables import TRAIN, read_table
 
 NUMERIC_SUMMARY_COLUMNS = ["Age", "Fare", "SibSp", "Parch"]
@@ -70,7 +71,10 @@ LEFT JOIN r ON r.column_name = l.column_name AND r.rn = 1
 
 def column_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact medians of Age, Fare, SibSp and Parch in both tables."""
-    return per_table(spark, data_dir, lambda df: profiling.column_median(df, NUMERIC_SUMMARY_COLUMNS))
+    known = long_both(spark, data_dir, lambda df, keep: profiling.known_numbers(df, NUMERIC_SUMMARY_COLUMNS, keep))
+    q = profiling.median_summary(known, ["source_table", "column_name"])
+    return table_columns(spark, NUMERIC_SUMMARY_COLUMNS).join(q, ["source_table", "column_name"], "left") \
+        .select("source_table", "column_name", "median", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def _per_table_numeric_sql(select_body: str) -> str:
@@ -159,7 +163,11 @@ def describe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sum, range and seven exact quantiles of the numeric columns."""
-    return per_table(spark, data_dir, lambda df: profiling.describe_numeric(df, NUMERIC_SUMMARY_COLUMNS))
+    known = long_both(spark, data_dir, lambda df, keep: profiling.known_numbers(df, NUMERIC_SUMMARY_COLUMNS, keep))
+    q = profiling.numeric_summary(known, ["source_table", "column_name"])
+    return table_columns(spark, NUMERIC_SUMMARY_COLUMNS).join(q, ["source_table", "column_name"], "left") \
+        .select("source_table", "column_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+                "mean", "sum", "min", "max", *profiling.QUANTILES)
 
 
 DESCRIBE_NUMERIC_SQL = _per_table_numeric_sql(
@@ -171,7 +179,10 @@ DESCRIBE_NUMERIC_SQL = _per_table_numeric_sql(
 
 def describe_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini mean difference and the tie measure of Age and Fare in both tables."""
-    return per_table(spark, data_dir, lambda df: profiling.describe_spread(df, SPREAD_COLUMNS))
+    known = long_both(spark, data_dir, lambda df, keep: profiling.known_numbers(df, SPREAD_COLUMNS, keep))
+    g = profiling.spread_summary(known, ["source_table", "column_name"])
+    return table_columns(spark, SPREAD_COLUMNS).join(g, ["source_table", "column_name"], "left") \
+        .select("source_table", "column_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "gmd", "info")
 
 
 def describe_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,18 +52,18 @@ SELECT 'passengers_train' AS source_table, PassengerId, 'Survived' AS column_nam
 
 def validate_passengers(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Every domain violation in both tables, written to a quarantine table."""
-    path = quarantine_path or work_dir(spark, "quarantine")
+    path = quarantine_path or f"{work_dir(spark, 'validate')}/quarantine"
     out = union_all([violations(passengers(spark, data_dir, t), t) for t in (TRAIN, TEST)])
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def dedupe_passengers(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The labeled table with repeated rows removed, written out; the number of rows
     removed is logged."""
-    path = out_path or work_dir(spark, "passengers-train-deduped")
+    path = out_path or f"{work_dir(spark, 'dedupe')}/passengers_train"
     raw = read_table(spark, data_dir, TRAIN)
-    passengers(spark, data_dir, TRAIN).write.mode("overwrite").parquet(path)
+    passengers(spark, data_dir, TRAIN).write.mode("errorifexists").parquet(path)
     out = spark.read.parquet(path)
     removed = raw.count() - out.count()
     log.info("removed %d repeated rows", removed)
@@ -82,6 +82,6 @@ FROM passengers_test
 def csv_round_trip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The unlabeled table written as CSV files with a header and read back under
     the declared schema."""
-    path = path or work_dir(spark, "passengers-test-csv")
+    path = path or f"{work_dir(spark, 'csv-round-trip')}/passengers_test"
     write_csv(read_table(spark, data_dir, TEST), path)
     return read_csv(spark, path, TEST_SCHEMA)

@@ -43,6 +43,41 @@ class RecipeRun:
     importance: DataFrame | None = None
 
 
+_RUNS: dict = {}
+
+
+def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Sizes and modification times of the input tables' files, so a finished run
+    is reused only while its inputs are unchanged."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for t in (TRAIN, TEST):
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{t}.parquet")
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        sig.append((t, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(sig)
+
+
+def _reusable(spark: SparkSession, kind: str, data_dir: str, settings: ForestSettings, build):
+    """Run ``build`` once per session for the same recipe, inputs and settings.
+
+    Model jobs that only need a fitted recipe (importance, holdout scores,
+    scoring manifests) then apply the saved models instead of refitting them.
+    """
+    key = (kind, data_dir.rstrip("/"), repr(settings), _input_signature(spark, data_dir))
+    run = _RUNS.get(key)
+    if run is not None:
+        jvm = spark.sparkContext._jvm
+        done = jvm.org.apache.hadoop.fs.Path(f"{run.out_dir}/predictions/_SUCCESS")
+        if done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+            return run
+    run = build()
+    _RUNS[key] = run
+    return run
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return passengers(spark, data_dir, TRAIN), passengers(spark, data_dir, TEST)
 
@@ -50,18 +85,30 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def _finish(spark: SparkSession, out_dir: str, features: Features, survival: SurvivalModel) -> RecipeRun:
     preds = survival.predict(features.test)
     write_csv(preds, f"{out_dir}/predictions")
-    features.age.report.write.mode("overwrite").parquet(f"{out_dir}/age_cv_report")
-    survival.report.write.mode("overwrite").parquet(f"{out_dir}/survival_cv_report")
+    features.age.report.write.mode("errorifexists").parquet(f"{out_dir}/age_cv_report")
+    survival.report.write.mode("errorifexists").parquet(f"{out_dir}/survival_cv_report")
     features.age.save(f"{out_dir}/age_model")
-    survival.model.write().overwrite().save(f"{out_dir}/survival_model")
+    survival.model.write().save(f"{out_dir}/survival_model")
     predictions = read_csv(spark, f"{out_dir}/predictions", PREDICTION_SCHEMA)
     counts = predictions.groupBy("Survived").agg(F.count(F.lit(1)).alias("n"))
-    counts.write.mode("overwrite").parquet(f"{out_dir}/class_counts")
+    counts.write.mode("errorifexists").parquet(f"{out_dir}/class_counts")
     for r in counts.collect():
         log.info("predicted class %s: %s passengers", r["Survived"], r["n"])
     return RecipeRun(out_dir, features, survival, predictions, spark.read.parquet(f"{out_dir}/class_counts"))
 
 
+def fitted_basic(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> RecipeRun:
+    """The notebook recipe's run for these inputs, fitted once per session."""
+    settings = settings or ForestSettings()
+    return _reusable(spark, "basic", data_dir, settings, lambda: run_basic(spark, data_dir, settings=settings))
+
+
+def fitted_extended(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> RecipeRun:
+    """The version 4 recipe's run for these inputs, fitted once per session."""
+    settings = settings or ForestSettings()
+    return _reusable(spark, "extended", data_dir, settings, lambda: run_extended(spark, data_dir, settings=settings))
+
+
 def run_basic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
               settings: ForestSettings | None = None) -> RecipeRun:
     """Notebook recipe: 11 predictors, age forest over 3 candidates, survival forest
@@ -90,7 +137,7 @@ def run_extended(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     run = _finish(spark, out_dir, feats, survival)
     forest = survival.model.stages[-1]
     imp = unscaled_importance(spark, forest, survival.feature_names, f"{out_dir}/forest_nodes")
-    imp.write.mode("overwrite").parquet(f"{out_dir}/feature_importance")
+    imp.write.mode("errorifexists").parquet(f"{out_dir}/feature_importance")
     run.importance = spark.read.parquet(f"{out_dir}/feature_importance")
     return run
 
@@ -109,7 +156,7 @@ def predict_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unscaled Gini importance of the final version 4 forest, ranked."""
-    return run_extended(spark, data_dir).importance
+    return fitted_extended(spark, data_dir).importance
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +173,7 @@ def majority_share(spark: SparkSession, data_dir: str) -> float:
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and kappa of the version 4 predictions on the hidden outcomes."""
-    run = run_extended(spark, data_dir)
+    run = fitted_extended(spark, data_dir)
     scored = classification_metrics(run.predictions.join(_holdout(spark, data_dir), "PassengerId"),
                                     "__outcome", "Survived")
     share = majority_share(spark, data_dir)
@@ -136,7 +183,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_recipes_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both recipes scored on the hidden outcomes, one row each."""
     out = []
-    for name, fn in (("basic", run_basic), ("extended", run_extended)):
+    for name, fn in (("basic", fitted_basic), ("extended", fitted_extended)):
         run = fn(spark, data_dir)
         m = classification_metrics(run.predictions.join(_holdout(spark, data_dir), "PassengerId"),
                                    "__outcome", "Survived")
@@ -150,9 +197,9 @@ def features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     f = basic_features(train, test, ForestSettings())
     rows = f.train.unionByName(f.test)
     out = work_dir(spark, "features-basic")
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    rows.write.mode("errorifexists").parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
-    missing_count(rows).write.mode("overwrite").parquet(f"{out}/missing_after_fill")
+    missing_count(rows).write.mode("errorifexists").parquet(f"{out}/missing_after_fill")
     return rows
 
 
@@ -162,7 +209,7 @@ def features_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     f = extended_features(train, test, ForestSettings())
     rows = f.train.unionByName(f.test)
     out = work_dir(spark, "features-extended")
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    rows.write.mode("errorifexists").parquet(f"{out}/rows")
     return spark.read.parquet(f"{out}/rows")
 
 
@@ -198,10 +245,10 @@ def impute_age_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     age = fit_age_imputer(train, ForestSettings(), strict=True)
     out = work_dir(spark, "impute-age")
     age.save(f"{out}/age_model")
-    age.report.write.mode("overwrite").parquet(f"{out}/cv_report")
+    age.report.write.mode("errorifexists").parquet(f"{out}/cv_report")
     rows = age.fill(train).select("PassengerId", F.lit("train").alias("Split"), "Age", "Imputed") \
         .unionByName(age.fill(test).select("PassengerId", F.lit("test").alias("Split"), "Age", "Imputed"))
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    rows.write.mode("errorifexists").parquet(f"{out}/rows")
     return spark.read.parquet(f"{out}/rows")
 
 

@@ -27,7 +27,7 @@ def current_predictions(submissions: DataFrame) -> DataFrame:
 
 def upsert_latest_predictions(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the submissions into a stored current-predictions table and return it."""
-    table = SnapshotTable(spark, table_path or work_dir(spark, "current-predictions"), KEYS, ORDER)
+    table = SnapshotTable(spark, table_path or f"{work_dir(spark, 'upsert')}/current_predictions", KEYS, ORDER)
     return table.merge(read_table(spark, data_dir, "submission_runs"))
 
 
@@ -127,7 +127,7 @@ def export_run_submission(spark: SparkSession, data_dir: str, run_id: str = "for
                           path: str | None = None) -> DataFrame:
     """One run's current predictions exported as a submission folder and read back."""
     current = current_predictions(read_table(spark, data_dir, "submission_runs"))
-    return export_run(current, run_id, path or work_dir(spark, "submission"))
+    return export_run(current, run_id, path or f"{work_dir(spark, 'submission')}/{run_id}")
 
 
 EXPORT_RUN_SUBMISSION_SQL = f"""

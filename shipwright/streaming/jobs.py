@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwright.functions.missing import is_missing
-from shipwright.operators.merge import SnapshotTable
+from shipwright.operators.merge import CommittedFolders, SnapshotTable
 from shipwright.plans.common import passengers
 from shipwright.plans.manifests import COLUMNS, OUTPUT, parse_lines
 from shipwright.plans.submissions import KEYS, ORDER, score_runs
@@ -163,11 +163,11 @@ def stream_score_arrivals(spark: SparkSession, data_dir: str, root: str | None =
     from shipwright.functions.numeric import log1p_fare
     from shipwright.plans.fills import median_of
     from shipwright.plans.models import load_age_imputer, load_survival
-    from shipwright.plans.recipes import run_basic
+    from shipwright.plans.recipes import fitted_basic
     paths = StreamPaths(root or work_dir(spark, "stream-score-arrivals"))
-    run = run_basic(spark, data_dir, paths.table("models"))
-    age = load_age_imputer(paths.table("models") + "/age_model")
-    survival = load_survival(paths.table("models") + "/survival_model", run.survival.feature_names)
+    run = fitted_basic(spark, data_dir)
+    age = load_age_imputer(f"{run.out_dir}/age_model")
+    survival = load_survival(f"{run.out_dir}/survival_model", run.survival.feature_names)
     train = passengers(spark, data_dir, TRAIN).withColumn("Fare", log1p_fare(F.when(~F.isnan("Fare"), F.col("Fare"))))
     fare_fill = median_of(train, "Fare")
     return score_arrivals_stream(read_stream(spark, data_dir, "passengers_test"), age, survival, fare_fill,
@@ -188,6 +188,7 @@ def ingest_manifests_stream(stream: DataFrame, paths: StreamPaths) -> SnapshotTa
     heads = SnapshotTable(spark, paths.table("headers"), ["file_name"], [])
     pending = SnapshotTable(spark, paths.table("pending"), ["file_name", "line_no"], [])
     current = SnapshotTable(spark, paths.table("passengers"), ["PassengerId"], ["received_at", "file_name", "line_no"])
+    quarantine = CommittedFolders(spark, paths.table("quarantine"), "batch=")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         v = batch_id + 1
@@ -201,8 +202,8 @@ def ingest_manifests_stream(stream: DataFrame, paths: StreamPaths) -> SnapshotTa
         has_head = data.join(known.select("file_name"), "file_name", "left_semi")
         pending.replace(data.join(known.select("file_name"), "file_name", "left_anti"), v)
         parsed = parse_lines(has_head, known).persist()
-        parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason") \
-            .write.mode("overwrite").parquet(f"{paths.table('quarantine')}/batch={batch_id}")
+        quarantine.write(parsed.filter(F.col("reason").isNotNull())
+                         .select("file_name", "line_no", "line", "reason"), batch_id)
         good = parsed.filter(F.col("reason").isNull() & F.col("PassengerId").isNotNull()) \
             .select(*COLUMNS, "file_name", "received_at", "line_no")
         current.merge(good, version=v)
@@ -221,4 +222,6 @@ def stream_ingest_manifests(spark: SparkSession, data_dir: str, root: str | None
 
 
 def quarantine_of(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.table("quarantine"))
+    """Every quarantined line of a manifest stream, from the committed batches."""
+    folders = list(CommittedFolders(spark, paths.table("quarantine"), "batch=").committed().values())
+    return spark.read.parquet(*folders)

@@ -131,3 +131,40 @@ def test_exact_quantiles_against_definition(spark):
         h = 1 + (len(s) - 1) * p
         lo, hi = s[math.floor(h) - 1], s[math.ceil(h) - 1]
         assert r[name] == pytest.approx(lo + (hi - lo) * (h - math.floor(h)))
+
+
+def test_relational_helpers(spark):
+    from shipwright.operators.relational import attach_columns, fill_from, split_missing, update_where
+    df = spark.createDataFrame([(1, 2.0, "a"), (2, None, "b"), (3, float("nan"), "")], "id int, x double, s string")
+    missing, known = split_missing(df, "x")
+    assert sorted(r.id for r in missing.collect()) == [2, 3] and [r.id for r in known.collect()] == [1]
+    upd = update_where(df, "s", F.col("s") == "", F.lit("?"))
+    assert sorted(r.s for r in upd.collect()) == ["?", "a", "b"]
+    other = spark.createDataFrame([(1, 9.0), (2, 7.0)], "id int, x double")
+    filled = {r.id: r.x for r in fill_from(df, other, "id", "x").collect()}
+    assert filled[1] == 2.0 and filled[2] == 7.0 and filled[3] is None
+    extra = spark.createDataFrame([(1, "z")], "id int, t string")
+    assert {r.id: r.t for r in attach_columns(df, extra, "id").collect()} == {1: "z", 2: None, 3: None}
+    with pytest.raises(ValueError):
+        attach_columns(df, other, "id")
+
+
+def test_log_buckets_never_decrease(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from shipwright.operators.ordered import log_buckets
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.floats(allow_nan=False, allow_infinity=True, width=64), min_size=2, max_size=200))
+    def check(values):
+        rows = spark.createDataFrame([(v,) for v in values], "x double") \
+            .select("x", log_buckets(F.col("x")).alias("b")).collect()
+        ordered = sorted(rows, key=lambda r: (r.x, r.b))
+        assert all(a.b <= b.b for a, b in zip(ordered, ordered[1:]))
+
+    check()
+    powers = [2.0 ** k for k in range(-60, 60)] + [-(2.0 ** k) for k in range(-60, 60)] + [0.0]
+    rows = spark.createDataFrame([(v,) for v in powers], "x double") \
+        .select("x", log_buckets(F.col("x")).alias("b")).collect()
+    ordered = sorted(rows, key=lambda r: r.x)
+    assert all(a.b <= b.b for a, b in zip(ordered, ordered[1:]))
