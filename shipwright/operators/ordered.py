@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipwright.session import checkpointed
+
 
 def log_buckets(value: Column, per_octave: int = 64) -> Column:
     """A bucket number that never decreases as ``value`` grows, computed from the
@@ -44,7 +46,7 @@ def running_count(df: DataFrame, group_cols: list[str], order_cols: list[str],
     w = F.col(weight_col) if weight_col else F.lit(1)
     if bucket is None:
         bucket = log_buckets(F.col(order_cols[0]))
-    b = df.withColumn("__b", bucket).withColumn("__w", w.cast("long")).persist()
+    b = checkpointed(df.withColumn("__b", bucket).withColumn("__w", w.cast("long")))
     totals = b.groupBy(*group_cols, "__b").agg(F.sum("__w").alias("__bt"))
     gw = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
     offsets = (totals

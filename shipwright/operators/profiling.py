@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from shipwright.functions.missing import is_missing
 from shipwright.operators.ordered import exact_quantiles, gini_mean_difference
+from shipwright.session import checkpointed
 
 NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 
@@ -197,7 +198,8 @@ def describe_values(df: DataFrame, columns: list[str], few: int = 20, extremes:
     """
     m = melt(df, columns).filter(~F.col("missing"))
     counts = m.groupBy("column_name", "text_value", "number_value") \
-        .agg(F.count(F.lit(1)).alias("n")).persist()
+        .agg(F.count(F.lit(1)).alias("n"))
+    counts = checkpointed(counts)
     stats = counts.groupBy("column_name").agg(
         F.sum("n").alias("known"), F.count(F.lit(1)).alias("distinct")).collect()
     known = {r["column_name"]: r["known"] for r in stats}
@@ -241,7 +243,8 @@ def histogram(df: DataFrame, measures: dict, bins: int = 20) -> DataFrame:
     names = list(measures)
     items = [F.struct(F.lit(k).alias("measure"), v.cast("double").alias("x")) for k, v in measures.items()]
     long = df.select(F.explode(F.array(*items)).alias("m")).select("m.*") \
-        .filter(F.col("x").isNotNull() & ~F.isnan("x")).persist()
+        .filter(F.col("x").isNotNull() & ~F.isnan("x"))
+    long = checkpointed(long)
     ranges = {r["measure"]: (r["lo"], r["hi"]) for r in
               long.groupBy("measure").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect()}
     grid_rows, bin_expr = [], F.lit(None).cast("int")

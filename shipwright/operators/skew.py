@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipwright.session import checkpointed
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"__rk_{k}") for k in keys],
@@ -62,6 +64,6 @@ def attach_group_count(df: DataFrame, keys: list[str], out_col: str,
     hot key's rows into one task: counts are aggregated map-side first, then
     joined back with hot keys broadcast.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias(out_col)).persist()
+    counts = checkpointed(df.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias(out_col)))
     hot = hot_key_rows(counts, out_col, hot_share)
     return lookup_join(df, counts, keys, hot, "left")

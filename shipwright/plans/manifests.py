@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shipwright.operators.merge import SnapshotTable
 from shipwright.operators.skew import hot_key_rows, lookup_join
 from shipwright.plans.common import passengers
-from shipwright.session import work_dir
+from shipwright.session import checkpointed, work_dir
 from shipwright.sources.manifests import COLUMNS, headers, parse_data_lines
 from shipwright.sources.tables import TRAIN, read_table
 
@@ -30,7 +30,7 @@ def parse_lines(lines: DataFrame, file_headers: DataFrame | None = None, hot_sha
     """Every non-empty data line parsed against its file's header (with ``reason``)."""
     file_headers = file_headers if file_headers is not None else headers(lines)
     data = lines.filter(F.col("line_no") > F.lit(1))
-    per_file = data.groupBy("file_name").agg(F.count(F.lit(1)).alias("__lines")).persist()
+    per_file = checkpointed(data.groupBy("file_name").agg(F.count(F.lit(1)).alias("__lines")))
     hot = hot_key_rows(per_file, "__lines", hot_share)
     joined = lookup_join(data, file_headers, ["file_name"], hot, "left")
     return parse_data_lines(joined)

@@ -175,7 +175,7 @@ def fit_age_imputer(train: DataFrame, settings: ForestSettings, strict: bool = T
                           lambda p: regression_metrics(p, "__label", "__age_pred").drop("n"),
                           parallelism=settings.parallelism)
     report = summarize(train.sparkSession, rows, ["rmse", "mae", "r2"], "rmse", "rmse", higher_is_better=False)
-    report = report.select("candidate", "rmse", "mae", "r2", "rmse_sd", "selected").persist()
+    report = report.select("candidate", "rmse", "mae", "r2", "rmse_sd", "selected")
     chosen = selected_candidate(report)
     forest = make(chosen).fit(data)
     data.unpersist()
@@ -320,7 +320,7 @@ def fit_survival(train_rows: DataFrame, design: list[tuple[str, str]], grid_leng
                           parallelism=settings.parallelism)
     report = summarize(train_rows.sparkSession, rows, ["accuracy", "kappa"], "accuracy", "accuracy",
                        higher_is_better=True)
-    report = report.select("candidate", "accuracy", "kappa", "accuracy_sd", "selected").persist()
+    report = report.select("candidate", "accuracy", "kappa", "accuracy_sd", "selected")
     chosen = selected_candidate(report)
     forest = make(chosen).fit(data)
     data.unpersist()

@@ -24,7 +24,7 @@ from shipwright.plans.common import passengers
 from shipwright.plans.models import (AgeImputer, ForestSettings, Features, SurvivalModel, basic_design,
                                      basic_features, extended_design, extended_features, extended_levels,
                                      fit_age_imputer, fit_survival)
-from shipwright.session import work_dir
+from shipwright.session import checkpointed, work_dir
 from shipwright.sources.csv import read_csv, write_csv
 from shipwright.sources.tables import TEST, TRAIN, read_table
 
@@ -117,7 +117,7 @@ def run_basic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     out_dir = out_dir or work_dir(spark, "predict-basic")
     train, test = _inputs(spark, data_dir)
     feats = basic_features(train, test, settings)
-    tr = feats.train.persist()
+    tr = checkpointed(feats.train)
     survival = fit_survival(tr, basic_design(), settings.basic_grid_length, settings)
     return _finish(spark, out_dir, feats, survival)
 
@@ -130,7 +130,7 @@ def run_extended(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     out_dir = out_dir or work_dir(spark, "predict-extended")
     train, test = _inputs(spark, data_dir)
     feats = extended_features(train, test, settings)
-    tr = feats.train.persist()
+    tr = checkpointed(feats.train)
     titles, decks = extended_levels(tr)
     design = extended_design(titles, decks)
     survival = fit_survival(tr, design, settings.extended_grid_length, settings)
@@ -278,7 +278,7 @@ def cv_tune_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = ForestSettings()
     train, test = _inputs(spark, data_dir)
     f = extended_features(train, test, settings)
-    tr = f.train.persist()
+    tr = checkpointed(f.train)
     titles, decks = extended_levels(tr)
     return fit_survival(tr, extended_design(titles, decks), settings.extended_grid_length, settings).report
 
@@ -288,7 +288,7 @@ def cv_tune_survival_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = ForestSettings()
     train, test = _inputs(spark, data_dir)
     f = basic_features(train, test, settings)
-    return fit_survival(f.train.persist(), basic_design(), settings.basic_grid_length, settings).report
+    return fit_survival(checkpointed(f.train), basic_design(), settings.basic_grid_length, settings).report
 
 
 def tuning_grid(spark: SparkSession, data_dir: str) -> DataFrame:

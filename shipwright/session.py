@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -52,6 +53,17 @@ def _base_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or base
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate results read more than once: they are computed once,
+    survive the loss of an executor without recomputing their inputs, and hold
+    no executor memory.
+    """
+    _base_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the shared checkpoint folder."""
     path = f"{_base_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
