@@ -65,6 +65,12 @@ SELECT 'anchored', Split, {_A}, count(*) FROM p GROUP BY ALL
 """
 
 
+STREAM_TITLE_CENSUS_SQL = f"""
+WITH p AS ({DISTINCT_TRAIN_SQL})
+SELECT {_U} AS Title, count(*) AS n FROM p GROUP BY 1
+"""
+
+
 def extract_deck_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deck letter ('U' without a cabin) and the cabin-known flag."""
     return union_all([

@@ -138,6 +138,28 @@ def stream_group_size(spark: SparkSession, data_dir: str, root: str | None = Non
     return group_size_stream(read_stream(spark, data_dir, TRAIN), paths).read()
 
 
+def title_census_stream(stream: DataFrame, paths: StreamPaths) -> SnapshotTable:
+    """Passengers per extracted title while labeled passengers arrive: repeats
+    dropped by the stream's state on PassengerId, counts kept by a streaming
+    aggregate and merged into a table keyed by Title (counts only grow)."""
+    from shipwright.functions.text import extract_title
+    counts = stream.dropDuplicates(["PassengerId"]).groupBy(extract_title("Name").alias("Title")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    table = SnapshotTable(stream.sparkSession, paths.table("title_counts"), ["Title"], ["n"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch.select("Title", F.col("n").cast("long").alias("n")), version=batch_id + 1)
+
+    run_available(counts, paths, merge, output_mode="update")
+    return table
+
+
+def stream_title_census(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Labeled passengers per unanchored title, maintained as they arrive."""
+    paths = StreamPaths(root or work_dir(spark, "stream-title-census"))
+    return title_census_stream(read_stream(spark, data_dir, TRAIN), paths).read()
+
+
 # ---------------------------------------------------------------- scoring arrivals
 
 def score_arrivals_stream(stream: DataFrame, age, survival, fare_fill: float, paths: StreamPaths) -> SnapshotTable:

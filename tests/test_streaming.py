@@ -46,3 +46,12 @@ def test_manifest_stream_matches_batch(spark, sf_odd):
     assert got == sorted(map(tuple, batch.collect()), key=str)
     q = jobs.quarantine_of(spark, paths)
     assert q.count() == q.select("file_name", "line_no").distinct().count() > 0
+
+
+def test_title_census_stream_matches_batch(spark, sf_odd):
+    from conftest import assert_same
+    from shipwright.plans.categories import STREAM_TITLE_CENSUS_SQL
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    stage(spark, sf_odd, "passengers_train", 3, root)
+    table = jobs.title_census_stream(source(spark, "passengers_train", f"{root}/stage"), jobs.StreamPaths(f"{root}/job"))
+    assert_same(table.read(), sf_odd, STREAM_TITLE_CENSUS_SQL)
