@@ -24,7 +24,7 @@ def cross_validate(data: DataFrame, make_estimator, candidates: list[int], k: in
 
     ``make_estimator(candidate)`` returns an unfitted estimator; ``score(predictions)``
     returns a one-row DataFrame of metrics. Fits run concurrently as separate Spark
-    jobs; only the metric rows come back to the driver. ``data`` should be
+    jobs; only the metric rows come back to the Spark driver. ``data`` should be
     persisted by the caller.
     """
     tasks = [(c, f) for c in candidates for f in range(1, k + 1)]

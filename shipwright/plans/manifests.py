@@ -63,7 +63,7 @@ def ingest_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def score_ingested_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingested passengers scored by the version 4 models, saved and loaded back."""
+    """Ingested passengers scored by the extended recipe's models, saved and loaded back."""
     from shipwright.plans.models import ForestSettings, extended_features, load_age_imputer, load_survival
     from shipwright.plans.recipes import fitted_extended
     out = work_dir(spark, "score-manifests")

@@ -1,6 +1,6 @@
 """Feature building, age imputation and survival forests: the two recipes.
 
-The notebook recipe ("basic") predicts survival from 11 predictors with fare
+The basic recipe predicts survival from 11 predictors with fare
 logged before ages are imputed. The extended recipe adds title, deck, ticket
 group size, fare per person and a child flag, imputes ages from the raw fare,
 and fills the unlabeled table's missing fares with its own median.
@@ -222,7 +222,7 @@ class Features:
 
 def basic_features(train: DataFrame, test: DataFrame, settings: ForestSettings,
                    age: AgeImputer | None = None, strict_age: bool = False) -> Features:
-    """The notebook's 11 predictors for both tables.
+    """The basic recipe's 11 predictors for both tables.
 
     Fare is logged first; ages are imputed from the logged fare by a forest fitted
     on the labeled table; then a missing unlabeled fare takes the median of that
@@ -252,7 +252,7 @@ def basic_rows(df: DataFrame, age: AgeImputer, fare_fill: float | None) -> DataF
 def extended_features(train: DataFrame, test: DataFrame, settings: ForestSettings,
                       age: AgeImputer | None = None, strict_age: bool = False,
                       impute_age: bool = True) -> Features:
-    """Version 4's 16 predictors for both tables.
+    """The extended recipe's 16 predictors for both tables.
 
     Ages are imputed from the raw fare. The unlabeled table's missing fares take
     its own raw median; fares and fares per person are then logged. Group sizes

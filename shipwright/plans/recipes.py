@@ -98,20 +98,20 @@ def _finish(spark: SparkSession, out_dir: str, features: Features, survival: Sur
 
 
 def fitted_basic(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> RecipeRun:
-    """The notebook recipe's run for these inputs, fitted once per session."""
+    """The basic recipe's run for these inputs, fitted once per session."""
     settings = settings or ForestSettings()
     return _reusable(spark, "basic", data_dir, settings, lambda: run_basic(spark, data_dir, settings=settings))
 
 
 def fitted_extended(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> RecipeRun:
-    """The version 4 recipe's run for these inputs, fitted once per session."""
+    """The extended recipe's run for these inputs, fitted once per session."""
     settings = settings or ForestSettings()
     return _reusable(spark, "extended", data_dir, settings, lambda: run_extended(spark, data_dir, settings=settings))
 
 
 def run_basic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
               settings: ForestSettings | None = None) -> RecipeRun:
-    """Notebook recipe: 11 predictors, age forest over 3 candidates, survival forest
+    """Basic recipe: 11 predictors, age forest over 3 candidates, survival forest
     over 5 candidates by 10-fold accuracy, predictions for every unlabeled passenger."""
     settings = settings or ForestSettings()
     out_dir = out_dir or work_dir(spark, "predict-basic")
@@ -124,7 +124,7 @@ def run_basic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def run_extended(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  settings: ForestSettings | None = None) -> RecipeRun:
-    """Version 4 recipe: 16 predictors expanded to the design matrix, survival
+    """Extended recipe: 16 predictors expanded to the design matrix, survival
     forest over 10 candidates, predictions, and unscaled importance."""
     settings = settings or ForestSettings()
     out_dir = out_dir or work_dir(spark, "predict-extended")
@@ -145,17 +145,17 @@ def run_extended(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 # ---------------------------------------------------------------- jobs
 
 def predict_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survival predictions of the notebook recipe, read back from its CSV output."""
+    """Survival predictions of the basic recipe, read back from its CSV output."""
     return run_basic(spark, data_dir).predictions
 
 
 def predict_extended(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survival predictions of the version 4 recipe, read back from its CSV output."""
+    """Survival predictions of the extended recipe, read back from its CSV output."""
     return run_extended(spark, data_dir).predictions
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unscaled Gini importance of the final version 4 forest, ranked."""
+    """Unscaled Gini importance of the final extended forest, ranked."""
     return fitted_extended(spark, data_dir).importance
 
 
@@ -172,7 +172,7 @@ def majority_share(spark: SparkSession, data_dir: str) -> float:
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and kappa of the version 4 predictions on the hidden outcomes."""
+    """Accuracy and kappa of the extended recipe's predictions on the hidden outcomes."""
     run = fitted_extended(spark, data_dir)
     scored = classification_metrics(run.predictions.join(_holdout(spark, data_dir), "PassengerId"),
                                     "__outcome", "Survived")
@@ -192,7 +192,7 @@ def compare_recipes_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebook's feature rows for both tables; logs missing counts after filling."""
+    """The basic recipe's feature rows for both tables; logs missing counts after filling."""
     train, test = _inputs(spark, data_dir)
     f = basic_features(train, test, ForestSettings())
     rows = f.train.unionByName(f.test)
@@ -204,7 +204,7 @@ def features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_extended(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version 4's feature rows for both tables."""
+    """The extended recipe's feature rows for both tables."""
     train, test = _inputs(spark, data_dir)
     f = extended_features(train, test, ForestSettings())
     rows = f.train.unionByName(f.test)
@@ -214,7 +214,7 @@ def features_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_matrix_extended(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version 4's design columns in long form, from feature rows with ages as given."""
+    """The extended recipe's design columns in long form, from feature rows with ages as given."""
     train, test = _inputs(spark, data_dir)
     f = extended_features(train, test, ForestSettings(), impute_age=False)
     titles, decks = extended_levels(f.train)
@@ -274,7 +274,7 @@ def age_imputation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cv_tune_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validated accuracy and kappa of version 4's survival candidates."""
+    """Cross-validated accuracy and kappa of the extended recipe's survival candidates."""
     settings = ForestSettings()
     train, test = _inputs(spark, data_dir)
     f = extended_features(train, test, settings)
@@ -284,7 +284,7 @@ def cv_tune_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cv_tune_survival_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validated accuracy and kappa of the notebook recipe's five candidates."""
+    """Cross-validated accuracy and kappa of the basic recipe's five candidates."""
     settings = ForestSettings()
     train, test = _inputs(spark, data_dir)
     f = basic_features(train, test, settings)

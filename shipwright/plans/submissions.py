@@ -72,7 +72,7 @@ def agreement(current: DataFrame) -> DataFrame:
 
     Each passenger's predictions are spread into one column per run (a grouped
     aggregate on the passenger), then every pair of runs is scored in one more
-    aggregate; no pairs of rows are ever formed. Run ids reach the driver; their
+    aggregate; no pairs of rows are ever formed. Run ids reach the Spark driver; their
     number is checked.
     """
     runs = sorted(r[0] for r in current.select("run_id").distinct().limit(MAX_RUNS + 1).collect())

@@ -180,7 +180,7 @@ def score_arrivals_stream(stream: DataFrame, age, survival, fare_fill: float, pa
 
 
 def stream_score_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Unlabeled passengers scored as they arrive by the notebook recipe's models,
+    """Unlabeled passengers scored as they arrive by the basic recipe's models,
     fitted and saved before the stream starts."""
     from shipwright.functions.numeric import log1p_fare
     from shipwright.plans.fills import median_of
