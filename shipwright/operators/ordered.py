@@ -5,7 +5,7 @@ partitioning (one task) or one partition per group. Here each group's values are
 split into buckets by a monotone function of the value (log-scale slices, or a
 hash prefix when ordering by that hash), per-bucket totals are
 aggregated into a small table (groups x occupied buckets; the bucket function
-has a fixed, value-independent range), their prefix sums are broadcast back as offsets, and the running count
+has a fixed, value-independent range), their prefix sums are joined back as offsets, and the running count
 is finished by a window partitioned by (group, bucket). Exact medians,
 interpolated quantiles, the Gini mean difference and stratified ranks all build
 on this.
@@ -62,14 +62,20 @@ def running_count(df: DataFrame, group_cols: list[str], order_cols: list[str],
 
 
 def _join_small(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
-    """Join a table of groups x occupied buckets (bounded by the bucket function's range) by broadcast."""
+    """Join the table of groups x occupied buckets onto the rows.
+
+    Its size grows with the number of groups, so it carries no broadcast hint:
+    adaptive execution measures it once its aggregation has run and broadcasts
+    it only when under ``spark.sql.autoBroadcastJoinThreshold``, keeping the
+    shuffle join otherwise.
+    """
     cond = None
     renamed = small.select(*[F.col(k).alias(f"__s_{k}") for k in keys],
                            *[c for c in small.columns if c not in keys])
     for k in keys:
         c = big[k].eqNullSafe(renamed[f"__s_{k}"])
         cond = c if cond is None else cond & c
-    return big.join(F.broadcast(renamed), cond, "inner").drop(*[f"__s_{k}" for k in keys])
+    return big.join(renamed, cond, "inner").drop(*[f"__s_{k}" for k in keys])
 
 
 def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
