@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from shipwright.operators.merge import SnapshotTable, latest_per_key
 from shipwright.operators.metrics import classification_metrics
-from shipwright.session import work_dir
+from shipwright.session import checkpointed, work_dir
 from shipwright.sources.csv import read_csv, write_csv
 from shipwright.sources.tables import read_table
 
 KEYS = ["run_id", "PassengerId"]
 ORDER = ["submitted_at"]
 MAX_RUNS = 1000
+PAIRS_PER_AGGREGATE = 500
 
 
 def current_predictions(submissions: DataFrame) -> DataFrame:
@@ -71,8 +72,9 @@ def agreement(current: DataFrame) -> DataFrame:
     """Pairwise agreement between runs over passengers both predicted.
 
     Each passenger's predictions are spread into one column per run (a grouped
-    aggregate on the passenger), then every pair of runs is scored in one more
-    aggregate; no pairs of rows are ever formed. Run ids reach the Spark driver; their
+    aggregate on the passenger), then the pairs of runs are scored in further
+    aggregates of at most ``PAIRS_PER_AGGREGATE`` pairs each over that stored
+    table; no pairs of rows are ever formed. Run ids reach the Spark driver; their
     number is checked.
     """
     runs = sorted(r[0] for r in current.select("run_id").distinct().limit(MAX_RUNS + 1).collect())
@@ -84,17 +86,24 @@ def agreement(current: DataFrame) -> DataFrame:
     wide = current.groupBy("PassengerId").agg(
         *[F.max(F.when(F.col("run_id") == F.lit(r), F.col("Survived"))).alias(f"__r{i}") for i, r in enumerate(runs)])
     pairs = [(i, j) for i in range(len(runs)) for j in range(i + 1, len(runs))]
-    aggs = []
-    for i, j in pairs:
-        a, b = F.col(f"__r{i}"), F.col(f"__r{j}")
-        aggs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n_{i}_{j}"),
-                 F.count_if(a == b).alias(f"agree_{i}_{j}")]
-    totals = wide.agg(*aggs)
-    items = [F.struct(F.lit(runs[i]).alias("run_a"), F.lit(runs[j]).alias("run_b"),
-                      F.col(f"n_{i}_{j}").cast("long").alias("n"),
-                      F.col(f"agree_{i}_{j}").cast("long").alias("agree")) for i, j in pairs]
-    return totals.select(F.explode(F.array(*items)).alias("m")).select("m.*") \
-        .withColumn("share", F.when(F.col("n") > 0, F.col("agree") / F.col("n")))
+    if len(pairs) > PAIRS_PER_AGGREGATE:
+        wide = checkpointed(wide)
+    parts = []
+    for start in range(0, len(pairs), PAIRS_PER_AGGREGATE):
+        chunk = pairs[start:start + PAIRS_PER_AGGREGATE]
+        aggs = []
+        for i, j in chunk:
+            a, b = F.col(f"__r{i}"), F.col(f"__r{j}")
+            aggs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n_{i}_{j}"),
+                     F.count_if(a == b).alias(f"agree_{i}_{j}")]
+        items = [F.struct(F.lit(runs[i]).alias("run_a"), F.lit(runs[j]).alias("run_b"),
+                          F.col(f"n_{i}_{j}").cast("long").alias("n"),
+                          F.col(f"agree_{i}_{j}").cast("long").alias("agree")) for i, j in chunk]
+        parts.append(wide.agg(*aggs).select(F.explode(F.array(*items)).alias("m")).select("m.*"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.withColumn("share", F.when(F.col("n") > 0, F.col("agree") / F.col("n")))
 
 
 def submission_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

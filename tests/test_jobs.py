@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shipwright.operators.approx import heavy_hitters
 from shipwright.operators.folds import assign_folds
 from shipwright.operators.merge import SnapshotTable, latest_per_key
-from shipwright.plans import approx, categories, profiles, quality
+from shipwright.plans import approx, categories, profiles, quality, submissions
 from shipwright.sources.manifests import parse_data_lines
 from shipwright.sources.tables import read_table
 
@@ -183,3 +183,27 @@ def test_group_size_laws(spark, sf_odd):
 
 def test_read_table_schema(spark, sf_small):
     assert read_table(spark, sf_small, "submission_runs").schema["submitted_at"].dataType.simpleString() == "timestamp"
+
+
+def test_agreement_over_many_runs_matches_brute_force(spark):
+    # 40 runs give 780 run pairs, more than one aggregate holds; some runs skip
+    # passengers so the counted overlap differs between pairs.
+    rng = np.random.default_rng(7)
+    rows = []
+    for r in range(40):
+        for p in range(1, 61):
+            if (p + r) % 7 != 0:
+                rows.append((f"run{r:02d}", p, int(rng.integers(0, 2))))
+    current = spark.createDataFrame(rows, "run_id string, PassengerId long, Survived int").repartition(3)
+    got = {(x.run_a, x.run_b): (x.n, x.agree, x.share) for x in submissions.agreement(current).collect()}
+    preds = {}
+    for run, p, s in rows:
+        preds.setdefault(run, {})[p] = s
+    runs = sorted(preds)
+    want = {}
+    for i, a in enumerate(runs):
+        for b in runs[i + 1:]:
+            both = preds[a].keys() & preds[b].keys()
+            agree = sum(preds[a][p] == preds[b][p] for p in both)
+            want[(a, b)] = (len(both), agree, agree / len(both) if both else None)
+    assert got == want
