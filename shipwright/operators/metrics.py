@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,22 +24,41 @@ def regression_metrics(df: DataFrame, label: str, prediction: str, group_cols: l
     return agg.withColumn("r2", r2).drop("__sy", "__sp", "__syy", "__spp", "__syp")
 
 
-def classification_metrics(df: DataFrame, label: str, prediction: str,
-                           group_cols: list[str] | None = None) -> DataFrame:
-    """n, accuracy and Cohen's kappa for 0/1 labels.
+def confusion_counts(df: DataFrame, label: str, prediction: str, group_cols: list[str] | None = None,
+                     sign: Column | None = None) -> DataFrame:
+    """Per group: n, ok (label equals prediction), y1, y0, p1 and p0 for 0/1 labels.
+
+    With ``sign`` (+1 or -1 per row) the counts are signed sums, so counts of rows
+    added and removed can be folded into stored counts.
+    """
+    group_cols = group_cols or []
+    w = F.lit(1) if sign is None else sign
+    y, p = F.col(label).cast("int"), F.col(prediction).cast("int")
+
+    def tally(cond):
+        return F.sum(F.when(cond, w).otherwise(F.lit(0))).cast("long")
+
+    return df.groupBy(*group_cols).agg(
+        F.sum(w).cast("long").alias("n"), tally(y == p).alias("ok"),
+        tally(y == 1).alias("y1"), tally(y == 0).alias("y0"),
+        tally(p == 1).alias("p1"), tally(p == 0).alias("p0"))
+
+
+def scores_from_counts(counts: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """n, accuracy and Cohen's kappa from ``confusion_counts``.
 
     kappa = (accuracy - e) / (1 - e), e = sum over labels of outcome share times
     prediction share; NULL when n is 0 or e is 1.
     """
     group_cols = group_cols or []
-    y, p = F.col(label).cast("int"), F.col(prediction).cast("int")
-    agg = df.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(y == p).alias("__ok"),
-        F.count_if(y == 1).alias("__y1"), F.count_if(y == 0).alias("__y0"),
-        F.count_if(p == 1).alias("__p1"), F.count_if(p == 0).alias("__p0"))
     n = F.col("n").cast("double")
-    acc = F.when(F.col("n") > 0, F.col("__ok") / n)
-    e = F.when(F.col("n") > 0, (F.col("__y1") * F.col("__p1") + F.col("__y0") * F.col("__p0")) / (n * n))
+    acc = F.when(F.col("n") > 0, F.col("ok") / n)
+    e = F.when(F.col("n") > 0, (F.col("y1") * F.col("p1") + F.col("y0") * F.col("p0")) / (n * n))
     kappa = F.when(e != F.lit(1.0), (acc - e) / (F.lit(1.0) - e))
-    return agg.select(*group_cols, "n", acc.alias("accuracy"), kappa.alias("kappa"))
+    return counts.select(*group_cols, "n", acc.alias("accuracy"), kappa.alias("kappa"))
+
+
+def classification_metrics(df: DataFrame, label: str, prediction: str,
+                           group_cols: list[str] | None = None) -> DataFrame:
+    """n, accuracy and Cohen's kappa for 0/1 labels (see ``scores_from_counts``)."""
+    return scores_from_counts(confusion_counts(df, label, prediction, group_cols), group_cols)

@@ -39,11 +39,16 @@ FROM submission_runs GROUP BY run_id, PassengerId
 UPSERT_LATEST_PREDICTIONS_SQL = CURRENT_SQL
 
 
+def outcome_labels(outcomes: DataFrame) -> DataFrame:
+    """(PassengerId, __outcome): one hidden outcome per passenger."""
+    return outcomes.dropDuplicates(["PassengerId"]).select("PassengerId", F.col("Survived").alias("__outcome"))
+
+
 def score_runs(current: DataFrame, outcomes: DataFrame) -> DataFrame:
     """n, accuracy and kappa of each run's current predictions against outcomes;
     a run without scored passengers gets n 0 and NULL scores."""
-    outcomes = outcomes.dropDuplicates(["PassengerId"]).select("PassengerId", F.col("Survived").alias("__outcome"))
-    scored = classification_metrics(current.join(outcomes, "PassengerId"), "__outcome", "Survived", ["run_id"])
+    scored = classification_metrics(current.join(outcome_labels(outcomes), "PassengerId"),
+                                    "__outcome", "Survived", ["run_id"])
     runs = current.select("run_id").distinct()
     return runs.join(scored, "run_id", "left").select(
         "run_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "accuracy", "kappa")

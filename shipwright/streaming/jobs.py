@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwright.functions.missing import is_missing
-from shipwright.operators.merge import CommittedFolders, SnapshotTable
+from shipwright.operators.merge import CommittedFolders, SnapshotTable, latest_per_key
+from shipwright.operators.metrics import confusion_counts, scores_from_counts
 from shipwright.plans.common import passengers
 from shipwright.plans.manifests import COLUMNS, OUTPUT, parse_lines
-from shipwright.plans.submissions import KEYS, ORDER, score_runs
+from shipwright.plans.submissions import KEYS, ORDER, outcome_labels
 from shipwright.session import work_dir
 from shipwright.sources.manifests import headers
 from shipwright.sources.tables import TRAIN, read_stream, read_table
@@ -65,25 +66,62 @@ def stream_latest_predictions(spark: SparkSession, data_dir: str, root: str | No
     return table.read()
 
 
+COUNT_COLUMNS = ["n", "ok", "y1", "y0", "p1", "p0"]
+
+
 def submission_scores_stream(stream: DataFrame, outcomes: DataFrame, paths: StreamPaths) -> SnapshotTable:
-    """Keep current predictions and each run's scores up to date per micro-batch."""
+    """Keep current predictions and each run's confusion counts up to date per
+    micro-batch; returns the per-run counts table.
+
+    A batch changes only the (run, passenger) pairs it names. Their rows in the
+    table version before the batch are taken out of the counts and their merged
+    rows put in, so only the batch's pairs meet the outcomes; an exact repeat or
+    a row older than the stored one adds and removes the same row. The counts of
+    a version are always derived from the counts of the version below it, so a
+    replayed batch rebuilds exactly what it wrote before.
+    """
     spark = stream.sparkSession
     current = SnapshotTable(spark, paths.table("current"), KEYS, ORDER)
-    scores = SnapshotTable(spark, paths.table("scores"), ["run_id"], [])
+    counts = SnapshotTable(spark, paths.table("counts"), ["run_id"], [])
+    labels = outcome_labels(outcomes)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        cur = current.merge(batch.select("run_id", "PassengerId", "Survived", "submitted_at"), version=batch_id + 1)
-        scores.replace(score_runs(cur, outcomes), batch_id + 1)
+        version = batch_id + 1
+        rows = batch.select("run_id", "PassengerId", "Survived", "submitted_at")
+        below = [v for v in current.versions() if v < version]
+        base = current.read(below[-1]) if below else None
+        base_counts = counts.read(below[-1]) if below else None
+        if below and base_counts is None:
+            raise RuntimeError(f"counts of version {below[-1]} are missing")
+        current.merge(rows, version=version)
+        fresh = latest_per_key(rows, KEYS, ORDER)
+        signed = None
+        if base is not None:
+            old = base.join(fresh.select(*KEYS), KEYS, "left_semi")
+            fresh = latest_per_key(old.unionByName(fresh), KEYS, ORDER)
+            signed = old.withColumn("__sign", F.lit(-1))
+        added = fresh.withColumn("__sign", F.lit(1))
+        signed = added if signed is None else signed.unionByName(added)
+        delta = confusion_counts(signed.join(labels, "PassengerId"), "__outcome", "Survived", ["run_id"],
+                                 F.col("__sign"))
+        runs = rows.select("run_id").distinct().select(
+            "run_id", *[F.lit(0).cast("long").alias(c) for c in COUNT_COLUMNS])
+        parts = delta.unionByName(runs)
+        if base_counts is not None:
+            parts = parts.unionByName(base_counts)
+        counts.replace(parts.groupBy("run_id").agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS]),
+                       version)
 
     run_available(stream, paths, merge)
-    return scores
+    return counts
 
 
 def stream_submission_scores(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each run's accuracy and kappa, kept current while submissions stream in."""
     paths = StreamPaths(root or work_dir(spark, "stream-submission-scores"))
     outcomes = read_table(spark, data_dir, "holdout_outcomes")
-    return submission_scores_stream(read_stream(spark, data_dir, "submission_runs"), outcomes, paths).read()
+    counts = submission_scores_stream(read_stream(spark, data_dir, "submission_runs"), outcomes, paths)
+    return scores_from_counts(counts.read(), ["run_id"])
 
 
 # ---------------------------------------------------------------- passenger counts

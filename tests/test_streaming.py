@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from shipwright.operators.metrics import scores_from_counts
 from shipwright.plans import manifests, submissions
 from shipwright.sources.tables import SCHEMAS, read_table
 from shipwright.streaming import jobs
@@ -55,3 +56,23 @@ def test_title_census_stream_matches_batch(spark, sf_odd):
     stage(spark, sf_odd, "passengers_train", 3, root)
     table = jobs.title_census_stream(source(spark, "passengers_train", f"{root}/stage"), jobs.StreamPaths(f"{root}/job"))
     assert_same(table.read(), sf_odd, STREAM_TITLE_CENSUS_SQL)
+
+
+def test_submission_scores_stream_matches_batch(spark, sf_odd):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    stage(spark, sf_odd, "submission_runs", 4, root)
+    src = f"{root}/src"
+    paths = jobs.StreamPaths(f"{root}/job")
+    outcomes = read_table(spark, sf_odd, "holdout_outcomes")
+    for p in ("part0", "part1"):
+        spark.read.parquet(f"{root}/stage/{p}").write.parquet(f"{src}/{p}")
+    jobs.submission_scores_stream(source(spark, "submission_runs", src), outcomes, paths)
+    for p in ("part2", "part3"):
+        spark.read.parquet(f"{root}/stage/{p}").write.parquet(f"{src}/{p}")
+    # A batch of exact repeats arriving after the restart changes nothing.
+    spark.read.parquet(f"{root}/stage/part1").write.parquet(f"{src}/repeat")
+    counts = jobs.submission_scores_stream(source(spark, "submission_runs", src), outcomes, paths)
+    assert len(counts.versions()) == 5
+    got = sorted(map(tuple, scores_from_counts(counts.read(), ["run_id"]).collect()))
+    want = sorted(map(tuple, submissions.score_submissions(spark, sf_odd).collect()))
+    assert got == want
