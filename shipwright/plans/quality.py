@@ -45,9 +45,36 @@ def violations(df: DataFrame, table: str) -> DataFrame:
                         "v.number_value")
 
 
-VALIDATE_PASSENGERS_SQL = f"""
-SELECT 'passengers_train' AS source_table, PassengerId, 'Survived' AS column_name, NULL::VARCHAR AS text_value, CAST(Survived AS DOUBLE) AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Survived IS NULL OR Survived NOT IN (0, 1)\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Pclass' AS column_name, NULL::VARCHAR AS text_value, CAST(Pclass AS DOUBLE) AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Pclass IS NULL OR Pclass NOT IN (1, 2, 3)\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Sex' AS column_name, Sex AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Sex IS NULL OR Sex NOT IN ('male', 'female')\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Embarked' AS column_name, Embarked AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Embarked IS NOT NULL AND Embarked NOT IN ('C', 'Q', 'S', '')\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Age' AS column_name, NULL::VARCHAR AS text_value, CAST(Age AS DOUBLE) AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Age IS NOT NULL AND (isnan(Age) OR Age < 0)\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Fare' AS column_name, NULL::VARCHAR AS text_value, CAST(Fare AS DOUBLE) AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Fare IS NOT NULL AND (isnan(Fare) OR Fare < 0)\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'SibSp' AS column_name, NULL::VARCHAR AS text_value, CAST(SibSp AS DOUBLE) AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE SibSp IS NULL OR SibSp < 0\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Parch' AS column_name, NULL::VARCHAR AS text_value, CAST(Parch AS DOUBLE) AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Parch IS NULL OR Parch < 0\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Name' AS column_name, Name AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Name IS NULL OR Name = ''\nUNION ALL\nSELECT 'passengers_train' AS source_table, PassengerId, 'Ticket' AS column_name, Ticket AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TRAIN_SQL}) WHERE Ticket IS NULL OR Ticket = ''\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Pclass' AS column_name, NULL::VARCHAR AS text_value, CAST(Pclass AS DOUBLE) AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Pclass IS NULL OR Pclass NOT IN (1, 2, 3)\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Sex' AS column_name, Sex AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Sex IS NULL OR Sex NOT IN ('male', 'female')\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Embarked' AS column_name, Embarked AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Embarked IS NOT NULL AND Embarked NOT IN ('C', 'Q', 'S', '')\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Age' AS column_name, NULL::VARCHAR AS text_value, CAST(Age AS DOUBLE) AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Age IS NOT NULL AND (isnan(Age) OR Age < 0)\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Fare' AS column_name, NULL::VARCHAR AS text_value, CAST(Fare AS DOUBLE) AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Fare IS NOT NULL AND (isnan(Fare) OR Fare < 0)\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'SibSp' AS column_name, NULL::VARCHAR AS text_value, CAST(SibSp AS DOUBLE) AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE SibSp IS NULL OR SibSp < 0\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Parch' AS column_name, NULL::VARCHAR AS text_value, CAST(Parch AS DOUBLE) AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Parch IS NULL OR Parch < 0\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Name' AS column_name, Name AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Name IS NULL OR Name = ''\nUNION ALL\nSELECT 'passengers_test' AS source_table, PassengerId, 'Ticket' AS column_name, Ticket AS text_value, NULL::DOUBLE AS number_value FROM ({DISTINCT_TEST_SQL}) WHERE Ticket IS NULL OR Ticket = ''
-"""
+# The domain rules as SQL predicates, per column: (column, kind of value, bad when).
+VALIDATION_RULES_SQL = [
+    ("Survived", "number", "Survived IS NULL OR Survived NOT IN (0, 1)"),
+    ("Pclass", "number", "Pclass IS NULL OR Pclass NOT IN (1, 2, 3)"),
+    ("Sex", "text", "Sex IS NULL OR Sex NOT IN ('male', 'female')"),
+    ("Embarked", "text", "Embarked IS NOT NULL AND Embarked NOT IN ('C', 'Q', 'S', '')"),
+    ("Age", "number", "Age IS NOT NULL AND (isnan(Age) OR Age < 0)"),
+    ("Fare", "number", "Fare IS NOT NULL AND (isnan(Fare) OR Fare < 0)"),
+    ("SibSp", "number", "SibSp IS NULL OR SibSp < 0"),
+    ("Parch", "number", "Parch IS NULL OR Parch < 0"),
+    ("Name", "text", "Name IS NULL OR Name = ''"),
+    ("Ticket", "text", "Ticket IS NULL OR Ticket = ''"),
+]
+
+
+def _violations_sql(table: str, source: str, labeled: bool) -> list[str]:
+    out = []
+    for column, kind, bad in VALIDATION_RULES_SQL:
+        if column == "Survived" and not labeled:
+            continue
+        text = column if kind == "text" else "NULL::VARCHAR"
+        number = f"CAST({column} AS DOUBLE)" if kind == "number" else "NULL::DOUBLE"
+        out.append(f"SELECT '{table}' AS source_table, PassengerId, '{column}' AS column_name, "
+                   f"{text} AS text_value, {number} AS number_value FROM ({source}) WHERE {bad}")
+    return out
+
+
+VALIDATE_PASSENGERS_SQL = "\nUNION ALL\n".join(
+    _violations_sql("passengers_train", DISTINCT_TRAIN_SQL, True)
+    + _violations_sql("passengers_test", DISTINCT_TEST_SQL, False))
 
 
 def validate_passengers(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
