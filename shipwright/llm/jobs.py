@@ -45,8 +45,8 @@ def documents_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     path = vocabulary("byte_bpe_50k.json")
-    ids = table(spark, data_dir, "documents").select("doc_id", trie_bpe.encoded(spark, F.col("text"), path).alias("ids"))
-    return ids.withColumn("text", trie_bpe.decoded(spark, F.col("ids"), path)).select(
+    both = table(spark, data_dir, "documents").select("doc_id", trie_bpe.round_trip(spark, F.col("text"), path).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

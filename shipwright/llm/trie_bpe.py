@@ -17,8 +17,9 @@ Special strings inside texts become their own token. Any text comes back exactly
 from __future__ import annotations
 
 import json
+from array import array
+from itertools import chain
 from math import inf
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ from shipwright.llm.token_counts import REMEMBERED, printable_bytes
 #: How byte-level vocabularies of this kind cut a text into words; a word carries the space before it.
 WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: Characters of text whose words go into one trie.
+SPLIT_CHARS = 4_000_000
+
 
 class TrieEncoder:
     """Encodes and decodes texts with one byte-level vocabulary."""
@@ -65,7 +69,7 @@ class TrieEncoder:
                                     and self.stay_apart(a, b, self.made[i])):
                 self.ids[self.text_of[i]] = i
         self.longest = max(map(len, self.ids))
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}  # by left and right token in one integer
         self.encoded: dict[str, bytes] = {}
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -90,23 +94,26 @@ class TrieEncoder:
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids (32-bit integers) of distinct words, by a depth-first walk over their trie."""
-        out, ids, apart, longest = {}, self.ids, self.apart, self.longest
-        if len(apart) > 4 * REMEMBERED:
+        out, find, apart, longest = {}, self.ids.get, self.apart, self.longest
+        if len(apart) > REMEMBERED:
             apart.clear()
         last, start, path = [-1], [0], b""  # of each prefix on the path: its last token, and where that starts
         for word in sorted(w.encode() for w in words):
-            shared = len(commonprefix((path, word)))
+            shared, most = 0, min(len(path), len(word))
+            while shared < most and path[shared] == word[shared]:
+                shared += 1
             del last[shared + 1:], start[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for at in range(max(0, end - longest), end):
-                    token = ids.get(word[at:end])
+                # One start only gives a token that fits. Most often the last token grows, or a new one begins.
+                for at in chain((start[-1], end - 1), range(max(0, end - longest), end - 1)):
+                    token = find(word[at:end])
                     if token is None:
                         continue
                     if at:
-                        pair = (last[at], token)
+                        pair = last[at] << 24 | token
                         fits = apart.get(pair)
                         if fits is None:
-                            fits = apart[pair] = self.stay_apart(*pair)
+                            fits = apart[pair] = self.stay_apart(last[at], token)
                         if not fits:
                             continue
                     last.append(token)
@@ -116,26 +123,31 @@ class TrieEncoder:
             while end:
                 tokens.append(last[end])
                 end = start[end]
-            out[word.decode()] = np.array(tokens[::-1], np.int32).tobytes()
+            out[word.decode()] = array("i", tokens[::-1]).tobytes()
             path = word
         return out
 
+    def words(self, text: str | None) -> list[str]:
+        if self.cuts is None or not text or not self.cuts.search(text):
+            return WORDS.findall(text or "")
+        return [w for i, part in enumerate(self.cuts.split(text)) for w in ([part] if i % 2 else WORDS.findall(part))]
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text."""
-        split = []
-        for text in texts:
-            if self.cuts is not None and text and self.cuts.search(text):
-                parts = self.cuts.split(text)
-                split.append([w for i, p in enumerate(parts) for w in ([p] if i % 2 else WORDS.findall(p))])
-            else:
-                split.append(WORDS.findall(text or ""))
-        if len(self.encoded) > REMEMBERED:
-            self.encoded.clear()
-        known = self.encoded
-        new = {w for words in split for w in words if w not in known}
-        known.update(self.encode_words([w for w in new if w not in self.special]))
-        known.update({w: np.array([i], np.int32).tobytes() for w, i in self.special.items()})
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
+        """The ids of each text. Some texts are split at a time, so that few words are held at once."""
+        out, at, known = [], 0, self.encoded
+        while at < len(texts):
+            split, size = [], 0
+            while at < len(texts) and size < SPLIT_CHARS:
+                split.append(self.words(texts[at]))
+                size += len(texts[at] or "")
+                at += 1
+            if len(known) > REMEMBERED:
+                known.clear()
+            if not known:
+                known.update({w: array("i", [i]).tobytes() for w, i in self.special.items()})
+            known.update(self.encode_words([w for w in set().union(*split) if w not in known]))
+            out += [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; bytes that form no character become U+FFFD."""
@@ -159,19 +171,38 @@ def _vocabulary(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(f.read())
 
 
+def _ids_array(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
 def encoded(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
     """The token ids of each text (array<int>; null text: an empty array)."""
     spec = _vocabulary(spark, tokenizer_path)
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = _encoder(spec).encode(texts.to_pylist())
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+        return _ids_array(_encoder(spec).encode(texts.to_pylist()))
 
     return encode(text)
 
 
+def round_trip(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
+    """The token ids of each text and what they decode to: a struct of ids and text.
+
+    Nesting the two columns instead would encode every text twice.
+    """
+    spec = _vocabulary(spark, tokenizer_path)
+
+    @arrow_udf("ids array<int>, text string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(spec)
+        ids = encoder.encode(texts.to_pylist())
+        return pa.StructArray.from_arrays([_ids_array(ids), pa.array(map(encoder.decode, ids), pa.string())], ["ids", "text"])
+
+    return there_and_back(text)
+
+
 def decoded(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
     """The text of each array of token ids (null: the empty text)."""
     spec = _vocabulary(spark, tokenizer_path)
