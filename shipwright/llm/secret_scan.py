@@ -4,8 +4,8 @@ Three patterns find assignments of passwords and keys, access keys, and long hex
 other long token with a digit in it is a candidate too. A small convolutional network reads the characters of each
 candidate and of what stands around it. It learns from labelled findings: by default, those that the
 patterns found against those that they passed over. Its output is calibrated on findings that it wasn't
-fitted to, and the threshold is the highest at which it still catches the wanted share of all
-labelled secrets in the corpus.
+fitted to. What has even odds or better is a secret; the threshold goes lower if the wanted share of all labelled
+secrets in the corpus wouldn't be caught.
 
 Edge cases: null and empty texts have no spans; a corpus without labelled secrets, or without other
 candidates, trains no network and gets the patterns' spans only; repeated rows are scanned alike.
@@ -105,7 +105,8 @@ class CharacterNetwork:
     def fit(self, around: list[bytes], secret: np.ndarray) -> CharacterNetwork:
         """Fit to four fifths of the findings by Adam, and calibrate on the rest.
 
-        Half the findings of each batch are shown in the other case: a secret stays one in capitals.
+        Half the findings of each batch are shown in the other case, since a secret stays one in capitals, and half
+        without what stands before them, so that the network learns to know a secret by its own looks too.
         """
         rng = np.random.default_rng(2)
         x = CLASS_OF[np.frombuffer(b"".join(around), np.uint8).reshape(-1, BEFORE + AFTER)]
@@ -117,6 +118,7 @@ class CharacterNetwork:
         for step in range(1, STEPS + 1):
             some = rng.choice(fit, min(64, len(fit)), replace=False)
             seen = np.where(rng.random((len(some), 1)) < 0.5, x[some], swapped[some])
+            seen[rng.random(len(some)) < 0.5, :BEFORE] = CLASS_OF[32]
             pooled, best = self._pooled(seen)
             active = np.maximum(pooled, 0)
             off = (1 / (1 + np.exp(-np.clip(active @ self.weights + self.offset, -30, 30))) - secret[some]) / len(some)
@@ -183,13 +185,13 @@ def scan(docs: DataFrame, text: str = "text", keep: list[str] | None = None, rec
 
 
 def threshold(counts: dict[int, int], recall: float) -> float:
-    """The highest score at which ``recall`` of the secrets are caught, given their number per score bin."""
+    """Even odds, or the highest score below at which ``recall`` of the secrets are caught, given their number per score bin."""
     wanted, caught = recall * sum(counts.values()), 0
     for b in sorted(counts, reverse=True):
         caught += counts[b]
         if caught >= wanted:
-            return b / BINS
-    return 1.0
+            return min(0.5, b / BINS)
+    return 0.5
 
 
 def fitted(findings: DataFrame, most: int = FITTED) -> CharacterNetwork | None:
