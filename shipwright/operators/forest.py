@@ -12,14 +12,11 @@ def stable_layout(df: DataFrame, key: str, rows_per_partition: int = 100_000) ->
     the same rows in the same places on every run (its bootstrap draws are per
     partition and per row position).
 
-    The partition count follows the data: one per ``rows_per_partition`` rows, at
-    most the session's shuffle partition count. Small training sets stay in few
-    partitions, which keeps the many short jobs of a forest fit cheap; large ones
-    spread over the cluster.
+    The partition count follows the row count alone, so no session setting changes
+    the forest. Small training sets stay in few partitions, which keeps the many
+    short jobs of a forest fit cheap; large ones spread over the cluster.
     """
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.count()
-    n = max(1, min(cap, -(-rows // rows_per_partition)))
+    n = max(1, -(-df.count() // rows_per_partition))
     return df.repartition(n, key).sortWithinPartitions(key)
 
 

@@ -53,7 +53,7 @@ def scores_from_counts(counts: DataFrame, group_cols: list[str] | None = None) -
     group_cols = group_cols or []
     n = F.col("n").cast("double")
     acc = F.when(F.col("n") > 0, F.col("ok") / n)
-    e = F.when(F.col("n") > 0, (F.col("y1") * F.col("p1") + F.col("y0") * F.col("p0")) / (n * n))
+    e = F.when(F.col("n") > 0, (F.col("y1") / n) * (F.col("p1") / n) + (F.col("y0") / n) * (F.col("p0") / n))
     kappa = F.when(e != F.lit(1.0), (acc - e) / (F.lit(1.0) - e))
     return counts.select(*group_cols, "n", acc.alias("accuracy"), kappa.alias("kappa"))
 

@@ -46,7 +46,7 @@ class ForestSettings:
     seed: int = 666
     folds: int = 10
     num_trees: int = 20
-    max_depth: int = 5
+    max_depth: int = 6
     parallelism: int = 8
     age_grid_length: int = 3
     basic_grid_length: int = 5

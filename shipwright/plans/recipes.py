@@ -66,7 +66,7 @@ def _reusable(spark: SparkSession, kind: str, data_dir: str, settings: ForestSet
     Model jobs that only need a fitted recipe (importance, holdout scores,
     scoring manifests) then apply the saved models instead of refitting them.
     """
-    key = (kind, data_dir.rstrip("/"), repr(settings), _input_signature(spark, data_dir))
+    key = (spark.sparkContext.applicationId, kind, data_dir.rstrip("/"), repr(settings), _input_signature(spark, data_dir))
     run = _RUNS.get(key)
     if run is not None:
         jvm = spark.sparkContext._jvm
@@ -313,7 +313,7 @@ def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CV_FOLDS_SQL = """
 WITH p AS (SELECT DISTINCT PassengerId, Survived FROM passengers_train),
-r AS (SELECT PassengerId, row_number() OVER (PARTITION BY Survived
-        ORDER BY md5('666:' || CAST(PassengerId AS VARCHAR)), PassengerId) AS rk FROM p)
+r AS (SELECT PassengerId, row_number() OVER (
+        ORDER BY Survived NULLS FIRST, md5('666:' || CAST(PassengerId AS VARCHAR)), PassengerId) AS rk FROM p)
 SELECT PassengerId, CAST((rk - 1) % 10 + 1 AS INT) AS fold FROM r
 """

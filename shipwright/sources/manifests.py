@@ -24,7 +24,7 @@ _FIELD = r'(?:[^,"]++|"(?:[^"]|"")*+")*+'
 WELL_FORMED = rf'^(?:,{_FIELD})++$'
 #: One comma-led field; group 1 is its text.
 FIELD = rf',({_FIELD})'
-QUOTED = r'^"((?:[^"]|"")*)"$'
+QUOTED = r'^"((?:[^"]++|"")*+)"$'
 INTEGER = r'^[+-]?[0-9]+$'
 DECIMAL = r'^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$'
 
@@ -36,7 +36,7 @@ TYPES = {f.name: f.dataType.simpleString() for f in PASSENGER_FIELDS}
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop one trailing carriage return; drop a leading byte-order mark from line 1."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == F.lit(1), F.regexp_replace(no_cr, "^\\x{FEFF}", "")).otherwise(no_cr)
 
 
