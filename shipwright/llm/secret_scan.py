@@ -106,19 +106,20 @@ class CharacterNetwork:
         """Fit to four fifths of the findings by Adam, and calibrate on the rest.
 
         Half the findings of each batch are shown in the other case, since a secret stays one in capitals, and half
-        without what stands before them, so that the network learns to know a secret by its own looks too.
+        without their surroundings, so that the network learns to know a secret by its own looks too.
         """
         rng = np.random.default_rng(2)
-        x = CLASS_OF[np.frombuffer(b"".join(around), np.uint8).reshape(-1, BEFORE + AFTER)]
-        swapped = CLASS_OF[np.frombuffer(b"".join(a.swapcase() for a in around), np.uint8).reshape(x.shape)]
+        classes = lambda texts: CLASS_OF[np.frombuffer(b"".join(texts), np.uint8).reshape(-1, BEFORE + AFTER)]
+        alone = [b" " * BEFORE + TOKEN.match(a[BEFORE:].decode("latin-1"))[0].encode().ljust(AFTER) for a in around]
+        x = classes(around)
+        shown = np.stack([x, classes(a.swapcase() for a in around), classes(alone), classes(a.swapcase() for a in alone)])
         order = rng.permutation(len(x))
         held, fit = order[::5], np.delete(order, np.s_[::5])
         params = [self.filters, self.bias, self.weights, self.offset]
         moments = [[np.zeros_like(p), np.zeros_like(p)] for p in params]
         for step in range(1, STEPS + 1):
             some = rng.choice(fit, min(64, len(fit)), replace=False)
-            seen = np.where(rng.random((len(some), 1)) < 0.5, x[some], swapped[some])
-            seen[rng.random(len(some)) < 0.5, :BEFORE] = CLASS_OF[32]
+            seen = shown[rng.integers(0, len(shown), len(some)), some]
             pooled, best = self._pooled(seen)
             active = np.maximum(pooled, 0)
             off = (1 / (1 + np.exp(-np.clip(active @ self.weights + self.offset, -30, 30))) - secret[some]) / len(some)
@@ -200,6 +201,8 @@ def fitted(findings: DataFrame, most: int = FITTED) -> CharacterNetwork | None:
     for label in (True, False):
         one = findings.filter(F.col("secret") == label).select("around").distinct()
         rows.append([bytes(r[0]) for r in one.orderBy(F.xxhash64("around"), "around").limit(most).collect()])
+    # What a pattern would find in the other case is no example of a harmless token.
+    rows[1] = [a for a in rows[1] if not base_spans(a.decode("latin-1").swapcase())]
     if min(map(len, rows)) < 10:
         return None
     return CharacterNetwork().fit(rows[0] + rows[1], np.repeat([1.0, 0.0], [len(r) for r in rows]))
