@@ -1,20 +1,10 @@
-"""Approximate statistics that stay cheap at any scale.
-
-Quantile sketches and HyperLogLog come from Spark's built-in aggregates. Heavy
-hitters are found without shuffling the key space: every Arrow batch reports the
-keys holding at least the target share of *its* rows (a key above the share
-overall must be above it in some batch), and only those candidates are counted
-exactly, through a broadcast semi-join when the candidate list is small.
-"""
+"""Statistics that stay cheap at any scale: sketch quantiles and keys that hold a large share of the rows."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_CANDIDATES = 100_000
-
 
 def approx_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: dict[str, float],
                      accuracy: int = 10_000) -> DataFrame:
@@ -27,22 +17,5 @@ def approx_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs
 def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """(key, n): every non-NULL key holding at least ``min_share`` of the rows, with
     its exact row count."""
-    threshold = float(min_share)
-    key_type = df.schema[key].dataType
-
-    def local_candidates(batches):
-        for pdf in batches:
-            s = pdf[key].dropna()
-            if len(pdf) == 0:
-                continue
-            vc = s.value_counts()
-            keep = vc[vc >= threshold * len(pdf)]
-            yield pd.DataFrame({key: keep.index.astype(object)})
-
-    candidates = df.select(key).mapInPandas(local_candidates, f"`{key}` {key_type.simpleString()}").distinct()
-    n_candidates = candidates.count()
-    total = df.count()
-    if n_candidates <= MAX_BROADCAST_CANDIDATES:
-        candidates = F.broadcast(candidates)
-    counted = df.join(candidates, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return counted.filter(F.col("n") >= F.lit(threshold * total))
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return counts.filter(F.col("n") >= F.lit(float(min_share) * df.count()))

@@ -26,8 +26,8 @@ def _is_numeric(dtype: T.DataType) -> bool:
 
 def melt(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
     """Reshape to one row per (row, column): column_name, text_value, number_value,
-    missing (NULL/NaN/''), is_null (NULL only). Text lands in text_value, numbers
-    in number_value as double."""
+    whole_value, missing (NULL/NaN/''), is_null (NULL only). Text lands in text_value,
+    numbers in number_value as double; whole_value keeps all digits of integers."""
     keep = keep or []
     items = []
     for c in columns:
@@ -37,6 +37,7 @@ def melt(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> Da
             F.lit(c).alias("column_name"),
             (F.lit(None).cast("string") if numeric else F.col(c).cast("string")).alias("text_value"),
             (F.col(c).cast("double") if numeric else F.lit(None).cast("double")).alias("number_value"),
+            (F.col(c) if isinstance(dtype, T.IntegralType) else F.lit(None)).cast("long").alias("whole_value"),
             is_missing(c, dtype).alias("missing"),
             F.col(c).isNull().alias("is_null"),
         ))
@@ -104,7 +105,7 @@ def describe_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
     distinct counts compare text exactly and numbers by value."""
     columns = columns or df.columns
     m = melt(df, columns)
-    per_value = m.groupBy("column_name", "text_value", "number_value", "missing") \
+    per_value = m.groupBy("column_name", "text_value", "number_value", "whole_value", "missing") \
         .agg(F.count(F.lit(1)).alias("n"))
     out = per_value.groupBy("column_name").agg(
         F.sum(F.when(~F.col("missing"), F.col("n")).otherwise(0)).cast("long").alias("known"),
@@ -122,7 +123,7 @@ def structure_summary(df: DataFrame) -> DataFrame:
     included; distinct non-NULL values (NaN is a value)."""
     columns = df.columns
     m = melt(df, columns)
-    per_value = m.groupBy("column_name", "text_value", "number_value", "is_null") \
+    per_value = m.groupBy("column_name", "text_value", "number_value", "whole_value", "is_null") \
         .agg(F.count(F.lit(1)).alias("n"))
     out = per_value.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("rows"),
@@ -197,7 +198,7 @@ def describe_values(df: DataFrame, columns: list[str], few: int = 20, extremes:
     never lands in one task.
     """
     m = melt(df, columns).filter(~F.col("missing"))
-    counts = m.groupBy("column_name", "text_value", "number_value") \
+    counts = m.groupBy("column_name", "text_value", "number_value", "whole_value") \
         .agg(F.count(F.lit(1)).alias("n"))
     counts = checkpointed(counts)
     stats = counts.groupBy("column_name").agg(
@@ -212,13 +213,13 @@ def describe_values(df: DataFrame, columns: list[str], few: int = 20, extremes:
                              F.lit(None).cast("int").alias("rank"), "text_value", "number_value", "n"))
     for c in many:
         numeric = _is_numeric(df.schema[c].dataType)
-        key = F.col("number_value") if numeric else F.col("text_value")
+        keys = ["number_value", "whole_value"] if numeric else ["text_value"]
         sub = counts.filter(F.col("column_name") == F.lit(c))
-        for kind, order in (("lowest", key.asc()), ("highest", key.desc())):
-            top = sub.orderBy(order).limit(extremes)
+        for kind, order in (("lowest", [F.asc(k) for k in keys]), ("highest", [F.desc(k) for k in keys])):
+            top = sub.orderBy(*order).limit(extremes)
             parts.append(top.select("column_name", F.lit(kind).alias("kind"),
                                     F.row_number().over(
-                                        Window.partitionBy("column_name").orderBy(order)).alias("rank"),
+                                        Window.partitionBy("column_name").orderBy(*order)).alias("rank"),
                                     "text_value", "number_value", "n"))
     if not parts:
         return df.sparkSession.createDataFrame(

@@ -35,7 +35,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         m = melt(df, df.columns).filter(~F.col("missing"))
         num = F.when(F.col("number_value") == F.lit(0.0), F.lit(0.0)).otherwise(F.col("number_value"))
         est = m.groupBy("column_name").agg(
-            F.approx_count_distinct(F.xxhash64("text_value", num), 0.01).cast("long").alias("distinct_est"))
+            F.approx_count_distinct(F.xxhash64("text_value", num, "whole_value"), 0.01).cast("long").alias("distinct_est"))
         cols = spark.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "column_name string, __pos int")
         return cols.join(est, "column_name", "left").select(
             "column_name", F.coalesce("distinct_est", F.lit(0)).cast("long").alias("distinct_est"))

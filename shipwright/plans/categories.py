@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipwright.functions.text import extract_deck, extract_title, has_cabin
+from shipwright.operators.encoders import level_list, one_hot_rows
 from shipwright.operators.ordered import exact_median
 from shipwright.operators.skew import attach_group_count
 from shipwright.plans.common import (DISTINCT_TEST_SQL, DISTINCT_TRAIN_SQL, SPLITS, TABLES,
@@ -127,17 +128,9 @@ FROM c
 
 def one_hot_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Port indicators in long form, levels fitted on labeled passengers."""
-    from shipwright.operators.encoders import fit_levels
-    train = passengers(spark, data_dir, TRAIN)
-    levels = fit_levels(train, "Embarked")
-    frames = _split_frames(spark, data_dir)
-    items = [F.struct(F.lit(f"Embarked{lv}").alias("feature"),
-                      F.coalesce((F.col("Embarked") == F.lit(lv)).cast("int"), F.lit(0)).alias("indicator"))
-             for lv in levels]
-    if not items:
-        return spark.createDataFrame([], "PassengerId bigint, Split string, feature string, indicator int")
-    return union_all([df.select("PassengerId", "Split", F.explode(F.array(*items)).alias("m"))
-                      .select("PassengerId", "Split", "m.feature", "m.indicator") for df in frames])
+    levels = level_list(passengers(spark, data_dir, TRAIN), "Embarked")
+    return union_all([one_hot_rows(df, "Embarked", levels, ["PassengerId", "Split"])
+                      for df in _split_frames(spark, data_dir)])
 
 
 ONE_HOT_PORT_SQL = f"""
@@ -154,9 +147,9 @@ FROM p, lv
 def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category values of unlabeled passengers never shown by labeled passengers."""
     seen = category_values(passengers(spark, data_dir, TRAIN)).select("column_name", "value").distinct()
-    test = category_values(passengers(spark, data_dir, TEST))
-    return test.join(seen, ["column_name", "value"], "left_anti") \
-        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = category_values(passengers(spark, data_dir, TEST)).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    return counts.join(seen, ["column_name", "value"], "left_anti")
 
 
 UNSEEN_LEVELS_SQL = f"""

@@ -43,17 +43,20 @@ class IngestResult:
 
 
 def ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> IngestResult:
-    """Parse, quarantine bad lines, merge good ones into the keyed table."""
+    """Parse, quarantine bad lines, merge good ones into the keyed table.
+
+    Both tables are merged by key, so lines that come again change neither.
+    """
     spark = lines.sparkSession
     parsed = parse_lines(lines).persist()
-    parsed.filter(F.col("reason").isNotNull()) \
-        .select("file_name", "line_no", "line", "reason").write.mode("errorifexists").parquet(quarantine_path)
+    quarantine = SnapshotTable(spark, quarantine_path, ["file_name", "line_no", "line"], ["reason"]).merge(
+        parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"))
     good = parsed.filter(F.col("reason").isNull() & F.col("PassengerId").isNotNull()) \
         .select(*COLUMNS, "file_name", "received_at", "line_no")
     table = SnapshotTable(spark, table_path, ["PassengerId"], ORDER)
     current = table.merge(good)
     parsed.unpersist()
-    return IngestResult(current.select(*OUTPUT), spark.read.parquet(quarantine_path))
+    return IngestResult(current.select(*OUTPUT), quarantine)
 
 
 def ingest_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,6 +78,5 @@ def score_ingested_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = extended_features(passengers(spark, data_dir, TRAIN), current.drop("file_name", "received_at"),
                               ForestSettings(), age=age)
     preds = survival.predict(feats.test).withColumnRenamed("Survived", "Survived_pred")
-    result = given.join(preds, "PassengerId")
-    result.write.mode("errorifexists").parquet(f"{out}/predictions")
-    return spark.read.parquet(f"{out}/predictions").select("PassengerId", "Survived_given", "Survived_pred")
+    scored = given.join(preds, "PassengerId").withColumn("scored_at", F.current_timestamp())
+    return SnapshotTable(spark, f"{out}/predictions", ["PassengerId"], ["scored_at"]).merge(scored).select("PassengerId", "Survived_given", "Survived_pred")

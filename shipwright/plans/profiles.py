@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from shipwright.functions.numeric import log1p_fare, per_member_share
 from shipwright.operators import profiling
 from shipwright.operators.skew import attach_group_count
-from shipwright.plans.common import (DISTINCT_TEST_SQL, DISTINCT_TRAIN_SQL, long_both, passengers, per_table,
-                                     table_columns)
-from shipwright.sources.tables import TRAIN, read_table
+from shipwright.plans.common import (DISTINCT_TEST_SQL, DISTINCT_TRAIN_SQL, TABLES, long_both, passengers, per_table,
+                                     table_columns, union_all)
+from shipwright.sources.tables import TRAIN, read_table, stored_table
 
 NUMERIC_SUMMARY_COLUMNS = ["Age", "Fare", "SibSp", "Parch"]
 SPREAD_COLUMNS = ["Age", "Fare"]
@@ -26,20 +26,11 @@ MODE_COLUMNS = ["Embarked", "Sex", "Pclass", "Ticket", "Cabin"]
 def head_rows(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """The k labeled passengers with the smallest ids, every column as stored.
 
-    Avoids de-duplicating the whole table for a preview: the first L rows by id
-    (a per-partition top-L, no shuffle) are fetched, doubling L until they hold k
-    distinct ids; repeats share an id and are identical, so the k smallest
-    distinct ids are then among them.
+    Only ids are compared to find them; whole rows are read for the k ids alone.
     """
     df = read_table(spark, data_dir, TRAIN)
-    limit = k
-    while True:
-        ids = [r[0] for r in df.select("PassengerId").orderBy("PassengerId").limit(limit).collect()]
-        if len(set(ids)) >= k or len(ids) < limit:
-            break
-        limit *= 2
-    return (df.orderBy("PassengerId").limit(limit)
-            .dropDuplicates(["PassengerId"]).orderBy("PassengerId").limit(k))
+    ids = df.select("PassengerId").distinct().orderBy("PassengerId").limit(k)
+    return df.join(ids, "PassengerId", "left_semi").dropDuplicates(["PassengerId"]).orderBy("PassengerId")
 
 
 HEAD_ROWS_SQL = f"""
@@ -192,7 +183,8 @@ def describe_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def structure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and per-column position, type and distinct count, as stored."""
-    return per_table(spark, data_dir, profiling.structure_summary, distinct=False)
+    return union_all([profiling.structure_summary(stored_table(spark, data_dir, t)).select(
+        F.lit(t).alias("source_table"), "*") for t in TABLES])
 
 
 def fare_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:

@@ -3,8 +3,6 @@ of re-ingested rows, and the CSV round trip of a passenger table."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from shipwright.session import work_dir
 from shipwright.sources.csv import read_csv, write_csv
 from shipwright.sources.tables import TEST, TEST_SCHEMA, TRAIN, read_table
 
-log = logging.getLogger(__name__)
-
 
 def violations(df: DataFrame, table: str) -> DataFrame:
     """(source_table, PassengerId, column_name, text_value, number_value) for every
@@ -86,14 +82,15 @@ def validate_passengers(spark: SparkSession, data_dir: str, quarantine_path: str
 
 
 def dedupe_passengers(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """The labeled table with repeated rows removed, written out; the number of rows
-    removed is logged."""
+    """The labeled table with repeated rows removed, written out; ``<path>_report`` holds
+    the numbers of rows read and removed."""
     path = out_path or f"{work_dir(spark, 'dedupe')}/passengers_train"
     raw = read_table(spark, data_dir, TRAIN)
     passengers(spark, data_dir, TRAIN).write.mode("errorifexists").parquet(path)
     out = spark.read.parquet(path)
-    removed = raw.count() - out.count()
-    log.info("removed %d repeated rows", removed)
+    given = raw.count()
+    spark.createDataFrame([(given, given - out.count())], "rows_read long, rows_removed long").write.mode(
+        "errorifexists").parquet(f"{path}_report")
     return out
 
 
@@ -108,7 +105,8 @@ FROM passengers_test
 
 def csv_round_trip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The unlabeled table written as CSV files with a header and read back under
-    the declared schema."""
+    the declared schema. Blank cabins and ports are written as missing."""
     path = path or f"{work_dir(spark, 'csv-round-trip')}/passengers_test"
-    write_csv(read_table(spark, data_dir, TEST), path)
-    return read_csv(spark, path, TEST_SCHEMA)
+    rows = read_table(spark, data_dir, TEST)
+    write_csv(rows.withColumns({c: F.nullif(c, F.lit("")) for c in ("Cabin", "Embarked")}), path)
+    return read_csv(spark, path, TEST_SCHEMA, line_breaks=True)

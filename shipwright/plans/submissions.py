@@ -6,19 +6,17 @@ and passenger replaces the earlier one, whatever order the rows arrive in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwright.operators.merge import SnapshotTable, latest_per_key
 from shipwright.operators.metrics import classification_metrics
-from shipwright.session import checkpointed, work_dir
+from shipwright.session import work_dir
 from shipwright.sources.csv import read_csv, write_csv
 from shipwright.sources.tables import read_table
 
 KEYS = ["run_id", "PassengerId"]
 ORDER = ["submitted_at"]
-MAX_RUNS = 1000
-PAIRS_PER_AGGREGATE = 500
 
 
 def current_predictions(submissions: DataFrame) -> DataFrame:
@@ -76,39 +74,24 @@ FROM (SELECT DISTINCT run_id FROM submission_runs) r LEFT JOIN m USING (run_id)
 def agreement(current: DataFrame) -> DataFrame:
     """Pairwise agreement between runs over passengers both predicted.
 
-    Each passenger's predictions are spread into one column per run (a grouped
-    aggregate on the passenger), then the pairs of runs are scored in further
-    aggregates of at most ``PAIRS_PER_AGGREGATE`` pairs each over that stored
-    table; no pairs of rows are ever formed. Run ids reach the Spark driver; their
-    number is checked.
+    Each passenger's predictions are gathered in order of run, and their pairs are counted; the counts are
+    combined before the shuffle. Pairs of runs without a common passenger come from the list of runs.
     """
-    runs = sorted(r[0] for r in current.select("run_id").distinct().limit(MAX_RUNS + 1).collect())
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs")
-    spark = current.sparkSession
-    if len(runs) < 2:
-        return spark.createDataFrame([], "run_a string, run_b string, n bigint, agree bigint, share double")
-    wide = current.groupBy("PassengerId").agg(
-        *[F.max(F.when(F.col("run_id") == F.lit(r), F.col("Survived"))).alias(f"__r{i}") for i, r in enumerate(runs)])
-    pairs = [(i, j) for i in range(len(runs)) for j in range(i + 1, len(runs))]
-    if len(pairs) > PAIRS_PER_AGGREGATE:
-        wide = checkpointed(wide)
-    parts = []
-    for start in range(0, len(pairs), PAIRS_PER_AGGREGATE):
-        chunk = pairs[start:start + PAIRS_PER_AGGREGATE]
-        aggs = []
-        for i, j in chunk:
-            a, b = F.col(f"__r{i}"), F.col(f"__r{j}")
-            aggs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n_{i}_{j}"),
-                     F.count_if(a == b).alias(f"agree_{i}_{j}")]
-        items = [F.struct(F.lit(runs[i]).alias("run_a"), F.lit(runs[j]).alias("run_b"),
-                          F.col(f"n_{i}_{j}").cast("long").alias("n"),
-                          F.col(f"agree_{i}_{j}").cast("long").alias("agree")) for i, j in chunk]
-        parts.append(wide.agg(*aggs).select(F.explode(F.array(*items)).alias("m")).select("m.*"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.withColumn("share", F.when(F.col("n") > 0, F.col("agree") / F.col("n")))
+    def pairs_of(items: str, pair) -> Column:
+        return F.explode(F.flatten(F.transform(items, lambda x, i: F.transform(
+            F.slice(items, i + 2, F.size(items)), lambda y: pair(x, y)))))
+
+    runs = current.agg(F.array_sort(F.collect_set("run_id")).alias("runs"))
+    pairs = runs.select(pairs_of("runs", lambda a, b: F.struct(a.alias("run_a"), b.alias("run_b"))).alias("p")).select("p.*")
+    given = current.filter("run_id is not null and Survived is not null").groupBy("PassengerId").agg(
+        F.array_sort(F.collect_list(F.struct("run_id", "Survived"))).alias("given"))
+    met = given.select(pairs_of("given", lambda a, b: F.struct(
+        a["run_id"].alias("run_a"), b["run_id"].alias("run_b"), (a["Survived"] == b["Survived"]).alias("same"))).alias("p"))
+    counts = met.select("p.*").groupBy("run_a", "run_b").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("same").alias("agree"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return pairs.join(counts, ["run_a", "run_b"], "left").select("run_a", "run_b", zero("n"), zero("agree")).withColumn(
+        "share", F.when(F.col("n") > 0, F.col("agree") / F.col("n")))
 
 
 def submission_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Declared schemas of the passenger tables and readers for them.
 
-Every table is read with its declared schema, never inferred, so a drifted
-file fails loudly instead of silently changing types.
+What is stored is compared with the declared schema, so a table with a missing or
+retyped column fails at once instead of reading as NULL. Further columns are left out.
 """
 
 from __future__ import annotations
@@ -64,9 +64,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with the columns that it is stored with."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one of the known tables with its declared columns."""
+    stored = stored_table(spark, data_dir, name)
+    types = {f.name: f.dataType for f in stored.schema}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name] if types.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{name} lacks {', '.join(wrong)}; it has {stored.schema.simpleString()}")
+    return stored.select(*SCHEMAS[name].names)
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:

@@ -186,8 +186,7 @@ def test_read_table_schema(spark, sf_small):
 
 
 def test_agreement_over_many_runs_matches_brute_force(spark):
-    # 40 runs give 780 run pairs, more than one aggregate holds; some runs skip
-    # passengers so the counted overlap differs between pairs.
+    # Some runs skip passengers, so the counted overlap differs between pairs.
     rng = np.random.default_rng(7)
     rows = []
     for r in range(40):
