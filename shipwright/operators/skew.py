@@ -1,11 +1,11 @@
-"""Skew-aware lookups: split hot keys off to a broadcast join.
+"""Lookups that hold when one key has a large share of the rows.
 
 A single key (a placeholder ticket, one huge manifest file) may hold a third of
 all rows. A plain shuffle join sends all of that key's rows to one task. Here the
 hot keys, those holding at least ``hot_share`` of the rows, are found from the
 aggregated key counts; at most ``1 / hot_share`` keys can qualify, so their
-lookup rows form a small table of proven size that is broadcast. All other keys
-go through an ordinary shuffle join in which no key exceeds ``hot_share``.
+lookup rows form a small table of proven size that is broadcast. All other rows
+find theirs in a shuffle join, where the rows of hot keys are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -38,22 +38,22 @@ def hot_key_rows(counts: DataFrame, count_col: str, hot_share: float) -> DataFra
     return counts.filter(F.col(count_col) >= F.lit(threshold))
 
 
-def lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str], hot: DataFrame,
-                how: str = "left") -> DataFrame:
-    """Join ``lookup`` (one row per key, NULL keys matching NULL) onto ``big``.
+def lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    """Left join ``lookup`` (one row per key, NULL keys matching NULL) onto ``big``, which is read once.
 
-    ``hot`` lists the hot keys (a few rows, columns ``keys``); their lookup rows are
-    broadcast, everything else is shuffle-joined.
+    ``hot`` lists the hot keys (a few rows, columns ``keys``).
     """
-    hot_keys = hot.select(*keys).withColumn("__hot", F.lit(True))
-    hot_lookup = _null_safe_join(lookup, hot_keys, keys, "inner").drop("__hot")
-    cold_lookup = _null_safe_join(lookup, hot_keys, keys, "left_anti")
-    tagged = _null_safe_join(big, F.broadcast(hot_keys), keys, "left")
-    hot_rows = _null_safe_join(tagged.filter(F.col("__hot")).drop("__hot"),
-                               F.broadcast(hot_lookup), keys, how)
-    cold_rows = _null_safe_join(tagged.filter(F.col("__hot").isNull()).drop("__hot"),
-                                cold_lookup, keys, how)
-    return hot_rows.unionByName(cold_rows)
+    values = [c for c in lookup.columns if c not in keys]
+    hot_lookup = _null_safe_join(lookup, hot.select(*keys), keys, "left_semi").select(
+        *keys, *[F.col(v).alias(f"__hot_{v}") for v in values], F.lit(True).alias("__hot"))
+    tagged = _null_safe_join(big, F.broadcast(hot_lookup), keys, "left")
+    # The number beside the key is 0 in the lookup, so rows with another one match nothing and may go anywhere.
+    spread = F.when(F.col("__hot"), F.monotonically_increasing_id() + 1).otherwise(F.lit(0)).cast("long")
+    left = tagged.withColumn("__key", F.struct(*keys, spread.alias("__spread")))
+    right = lookup.select(F.struct(*keys, F.lit(0).cast("long").alias("__spread")).alias("__lookup_key"),
+                          *[F.col(v).alias(f"__cold_{v}") for v in values])
+    joined = left.join(right, F.col("__key") == F.col("__lookup_key"), "left")
+    return joined.select(*big.columns, *[F.coalesce(f"__hot_{v}", f"__cold_{v}").alias(v) for v in values])
 
 
 def attach_group_count(df: DataFrame, keys: list[str], out_col: str,
@@ -66,4 +66,4 @@ def attach_group_count(df: DataFrame, keys: list[str], out_col: str,
     """
     counts = checkpointed(df.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias(out_col)))
     hot = hot_key_rows(counts, out_col, hot_share)
-    return lookup_join(df, counts, keys, hot, "left")
+    return lookup_join(df, counts, keys, hot)

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from shipwright.operators.merge import SnapshotTable
 from shipwright.operators.skew import hot_key_rows, lookup_join
-from shipwright.plans.common import passengers
 from shipwright.session import checkpointed, work_dir
 from shipwright.sources.manifests import COLUMNS, headers, parse_data_lines
-from shipwright.sources.tables import TRAIN, read_table
+from shipwright.sources.tables import read_table
 
 ORDER = ["received_at", "file_name", "line_no"]
 OUTPUT = COLUMNS + ["file_name", "received_at"]
@@ -32,7 +31,7 @@ def parse_lines(lines: DataFrame, file_headers: DataFrame | None = None, hot_sha
     data = lines.filter(F.col("line_no") > F.lit(1))
     per_file = checkpointed(data.groupBy("file_name").agg(F.count(F.lit(1)).alias("__lines")))
     hot = hot_key_rows(per_file, "__lines", hot_share)
-    joined = lookup_join(data, file_headers, ["file_name"], hot, "left")
+    joined = lookup_join(data, file_headers, ["file_name"], hot)
     return parse_data_lines(joined)
 
 
@@ -67,7 +66,7 @@ def ingest_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def score_ingested_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested passengers scored by the extended recipe's models, saved and loaded back."""
-    from shipwright.plans.models import ForestSettings, extended_features, load_age_imputer, load_survival
+    from shipwright.plans.models import extended_rows, load_age_imputer, load_survival, median_of, with_raw_fare
     from shipwright.plans.recipes import fitted_extended
     out = work_dir(spark, "score-manifests")
     run = fitted_extended(spark, data_dir)
@@ -75,8 +74,8 @@ def score_ingested_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     survival = load_survival(f"{run.out_dir}/survival_model", run.survival.feature_names)
     current = ingest(read_table(spark, data_dir, "manifest_lines"), f"{out}/passengers", f"{out}/quarantine").current
     given = current.select("PassengerId", F.col("Survived").alias("Survived_given"))
-    feats = extended_features(passengers(spark, data_dir, TRAIN), current.drop("file_name", "received_at"),
-                              ForestSettings(), age=age)
-    preds = survival.predict(feats.test).withColumnRenamed("Survived", "Survived_pred")
+    rows = with_raw_fare(current.drop("file_name", "received_at"), "test")
+    preds = survival.predict(extended_rows(rows, age, median_of(rows, "Fare"))).withColumnRenamed("Survived", "Survived_pred")
     scored = given.join(preds, "PassengerId").withColumn("scored_at", F.current_timestamp())
-    return SnapshotTable(spark, f"{out}/predictions", ["PassengerId"], ["scored_at"]).merge(scored).select("PassengerId", "Survived_given", "Survived_pred")
+    return SnapshotTable(spark, f"{out}/predictions", ["PassengerId"], ["scored_at"]).merge(scored).select(
+        "PassengerId", "Survived_given", "Survived_pred")

@@ -19,7 +19,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwright.functions.encoding import binary_encode, contrast_table, ordinal_encode
@@ -212,6 +212,16 @@ def _with_label(df: DataFrame, split: str) -> DataFrame:
     return df.withColumn("Split", F.lit(split))
 
 
+def with_raw_fare(df: DataFrame, split: str) -> DataFrame:
+    """A passenger table ready for ``extended_rows``: labeled or not, with NaN fares missing."""
+    return _with_label(df, split).withColumn("Fare", F.when(~F.isnan("Fare"), F.col("Fare")))
+
+
+def with_logged_fare(df: DataFrame, split: str) -> DataFrame:
+    """A passenger table ready for ``basic_rows``."""
+    return with_raw_fare(df, split).withColumn("Fare", log1p_fare("Fare"))
+
+
 @dataclass
 class Features:
     train: DataFrame
@@ -228,8 +238,7 @@ def basic_features(train: DataFrame, test: DataFrame, settings: ForestSettings,
     on the labeled table; then a missing unlabeled fare takes the median of that
     table's logged known fares. A missing labeled fare stays missing.
     """
-    tr = _with_label(train, "train").withColumn("Fare", log1p_fare(F.when(~F.isnan("Fare"), F.col("Fare"))))
-    te = _with_label(test, "test").withColumn("Fare", log1p_fare(F.when(~F.isnan("Fare"), F.col("Fare"))))
+    tr, te = with_logged_fare(train, "train"), with_logged_fare(test, "test")
     if age is None:
         age = fit_age_imputer(tr, settings, strict=strict_age)
     med = median_of(te, "Fare")
@@ -259,28 +268,30 @@ def extended_features(train: DataFrame, test: DataFrame, settings: ForestSetting
     are counted within each table (hot tickets handled by a broadcast split).
     With ``impute_age`` off, Age stays as given and the child flag may be NULL.
     """
-    tr = _with_label(train, "train").withColumn("Fare", F.when(~F.isnan("Fare"), F.col("Fare")))
-    te = _with_label(test, "test").withColumn("Fare", F.when(~F.isnan("Fare"), F.col("Fare")))
-    if impute_age:
-        if age is None:
-            age = fit_age_imputer(tr, settings, strict=strict_age)
-        tr, te = age.fill(tr), age.fill(te)
-    med = median_of(te, "Fare")
-    te = te.withColumn("Fare", F.coalesce(F.col("Fare"), F.lit(med).cast("double")))
+    tr, te = with_raw_fare(train, "train"), with_raw_fare(test, "test")
+    if impute_age and age is None:
+        age = fit_age_imputer(tr, settings, strict=strict_age)
+    filler = age if impute_age else None
+    return Features(extended_rows(tr, filler, None), extended_rows(te, filler, median_of(te, "Fare")), age)
 
-    def shape(df):
-        df = attach_group_count(df, ["Ticket"], "GroupSize")
-        common = _common_columns(df)
-        fam = family_size("SibSp", "Parch")
-        return df.select(
-            "PassengerId", "Split", "Survived", common["Pclass"], common["Sex"], "Age", "SibSp", "Parch",
-            log1p_fare("Fare").alias("Fare"), common["EmbarkedC"], common["EmbarkedQ"], common["EmbarkedS"],
-            common["HasCabin"], common["FamilySize"], extract_title("Name").alias("Title"),
-            extract_deck("Cabin").alias("Deck"), F.col("GroupSize").cast("int").alias("GroupSize"),
-            log1p_fare(per_member_share("Fare", "GroupSize")).alias("FarePerPerson"),
-            rule_flag((F.col("Age") < F.lit(15)) & (fam > F.lit(1))).alias("ChildInFamily"))
 
-    return Features(shape(tr), shape(te), age)
+def extended_rows(df: DataFrame, age: AgeImputer | None, fare_fill: float | None) -> DataFrame:
+    """Shape one table (from ``with_raw_fare``) into extended feature rows: ages filled by
+    ``age`` and missing fares by ``fare_fill`` when given."""
+    df = attach_group_count(df, ["Ticket"], "GroupSize")
+    if age is not None:
+        df = age.fill(df)
+    if fare_fill is not None:
+        df = df.withColumn("Fare", F.coalesce(F.col("Fare"), F.lit(fare_fill).cast("double")))
+    common = _common_columns(df)
+    fam = family_size("SibSp", "Parch")
+    return df.select(
+        "PassengerId", "Split", "Survived", common["Pclass"], common["Sex"], "Age", "SibSp", "Parch",
+        log1p_fare("Fare").alias("Fare"), common["EmbarkedC"], common["EmbarkedQ"], common["EmbarkedS"],
+        common["HasCabin"], common["FamilySize"], extract_title("Name").alias("Title"),
+        extract_deck("Cabin").alias("Deck"), F.col("GroupSize").cast("int").alias("GroupSize"),
+        log1p_fare(per_member_share("Fare", "GroupSize")).alias("FarePerPerson"),
+        rule_flag((F.col("Age") < F.lit(15)) & (fam > F.lit(1))).alias("ChildInFamily"))
 
 
 # ---------------------------------------------------------------- survival forest
@@ -335,7 +346,3 @@ def load_survival(path: str, feature_names: list[str]) -> SurvivalModel:
 def extended_levels(train_rows: DataFrame) -> tuple[list[str], list[str]]:
     """Title and Deck level lists fitted on the labeled feature rows."""
     return fit_levels(train_rows, "Title"), fit_levels(train_rows, "Deck")
-
-
-def session_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

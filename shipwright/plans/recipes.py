@@ -22,8 +22,8 @@ from shipwright.operators.profiling import missing_count
 from shipwright.operators.tuning import grid_candidates
 from shipwright.plans.common import passengers
 from shipwright.plans.models import (AgeImputer, ForestSettings, Features, SurvivalModel, basic_design,
-                                     basic_features, extended_design, extended_features, extended_levels,
-                                     fit_age_imputer, fit_survival)
+                                     basic_features, basic_rows, extended_design, extended_features, extended_levels,
+                                     extended_rows, fit_age_imputer, fit_survival, with_logged_fare, with_raw_fare)
 from shipwright.session import checkpointed, work_dir
 from shipwright.sources.csv import read_csv, write_csv
 from shipwright.sources.tables import TEST, TRAIN, read_table
@@ -276,9 +276,8 @@ def age_imputation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_tune_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated accuracy and kappa of the extended recipe's survival candidates."""
     settings = ForestSettings()
-    train, test = _inputs(spark, data_dir)
-    f = extended_features(train, test, settings)
-    tr = checkpointed(f.train)
+    rows = with_raw_fare(passengers(spark, data_dir, TRAIN), "train")
+    tr = checkpointed(extended_rows(rows, fit_age_imputer(rows, settings, strict=False), None))
     titles, decks = extended_levels(tr)
     return fit_survival(tr, extended_design(titles, decks), settings.extended_grid_length, settings).report
 
@@ -286,9 +285,9 @@ def cv_tune_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_tune_survival_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated accuracy and kappa of the basic recipe's five candidates."""
     settings = ForestSettings()
-    train, test = _inputs(spark, data_dir)
-    f = basic_features(train, test, settings)
-    return fit_survival(checkpointed(f.train), basic_design(), settings.basic_grid_length, settings).report
+    rows = with_logged_fare(passengers(spark, data_dir, TRAIN), "train")
+    tr = checkpointed(basic_rows(rows, fit_age_imputer(rows, settings, strict=False), None))
+    return fit_survival(tr, basic_design(), settings.basic_grid_length, settings).report
 
 
 def tuning_grid(spark: SparkSession, data_dir: str) -> DataFrame:
