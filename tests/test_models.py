@@ -1,16 +1,19 @@
 """Model jobs, judged by invariants: whole outputs, sane ranges, beating baselines."""
 
+import math
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from shipwright.plans import recipes
+from shipwright.plans import manifests, recipes
 from shipwright.plans.models import ForestSettings, fit_age_imputer
 from shipwright.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
 def extended(spark, sf_small):
-    return recipes.run_extended(spark, sf_small)
+    return recipes.fitted_extended(spark, sf_small)
 
 
 def test_extended_predictions_whole_and_accurate(spark, sf_small, extended):
@@ -47,6 +50,39 @@ def test_ages_filled_within_training_range(spark, sf_small, extended):
         assert df.Age.min() >= known.min() - 1e-9 and df.Age.max() <= known.max() + 1e-9
 
 
+def test_features_match_plain_python(spark, sf_small, extended):
+    titles = "Mr|Mrs|Miss|Master|Don|Rev|Dr|Mme|Ms|Major|Lady|Sir|Mlle|Col|Capt|Countess|Jonkheer"
+    for table, features in (("passengers_train", extended.features.train), ("passengers_test", extended.features.test)):
+        given = {r.PassengerId: r for r in read_table(spark, sf_small, table).collect()}
+        party = {}
+        for r in given.values():
+            party[r.Ticket] = party.get(r.Ticket, 0) + 1
+        fares = sorted(r.Fare for r in given.values() if r.Fare is not None)
+        median = (fares[(len(fares) - 1) // 2] + fares[len(fares) // 2]) / 2
+        rows = features.collect()
+        assert sorted(r.PassengerId for r in rows) == sorted(given)
+        for f in rows:
+            r, family = given[f.PassengerId], given[f.PassengerId].SibSp + given[f.PassengerId].Parch + 1
+            fare = median if r.Fare is None else r.Fare
+            title = re.search(titles, r.Name)
+            assert (f.Survived, f.Pclass, f.Sex, f.SibSp, f.Parch) == (
+                r["Survived"] if table == "passengers_train" else None, r.Pclass, int(r.Sex == "male"), r.SibSp, r.Parch)
+            assert (f.EmbarkedC, f.EmbarkedQ, f.EmbarkedS) == tuple(int(r.Embarked == p) for p in "CQS")
+            assert (f.HasCabin, f.FamilySize, f.Title, f.Deck, f.GroupSize) == (
+                int(bool(r.Cabin)), family, title and title[0], (r.Cabin or "U")[0], party[r.Ticket])
+            assert math.isclose(f.Fare, math.log1p(fare)) and math.isclose(f.FarePerPerson, math.log1p(fare / party[r.Ticket]))
+            assert f.ChildInFamily == int(f.Age < 15 and family > 1) and r.Age in (None, f.Age)
+
+
+def test_ingested_manifests_are_scored_once_each(spark, sf_small, extended):
+    scored = {r.PassengerId: r for r in manifests.score_ingested_manifests(spark, sf_small).collect()}
+    current = {r.PassengerId: r["Survived"] for r in manifests.ingest_manifests(spark, sf_small).collect()}
+    assert scored.keys() == current.keys()
+    assert all(r.Survived_given == current[k] and r.Survived_pred in (0, 1) for k, r in scored.items())
+    labeled = [r for r in scored.values() if r.Survived_given is not None]
+    assert sum(r.Survived_given == r.Survived_pred for r in labeled) > 0.6 * len(labeled)
+
+
 def test_strict_age_model_names_missing_predictor(spark):
     rows = [(i, 1 + i % 3, "male" if i % 2 else "female", float(20 + i % 30), i % 3, i % 2, float(10 + i), "S")
             for i in range(1, 120)]
