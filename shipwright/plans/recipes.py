@@ -111,11 +111,20 @@ def fitted_extended(spark: SparkSession, data_dir: str, settings: ForestSettings
 
 def run_basic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
               settings: ForestSettings | None = None) -> RecipeRun:
+    """``basic_recipe`` on the two passenger tables of a folder."""
+    return basic_recipe(*_inputs(spark, data_dir), out_dir, settings)
+
+
+def basic_recipe(train: DataFrame, test: DataFrame, out_dir: str | None = None,
+                 settings: ForestSettings | None = None) -> RecipeRun:
     """Basic recipe: 11 predictors, age forest over 3 candidates, survival forest
-    over 5 candidates by 10-fold accuracy, predictions for every unlabeled passenger."""
+    over 5 candidates by 10-fold accuracy, predictions for every unlabeled passenger.
+
+    Each passenger has one row.
+    """
+    spark = train.sparkSession
     settings = settings or ForestSettings()
     out_dir = out_dir or work_dir(spark, "predict-basic")
-    train, test = _inputs(spark, data_dir)
     feats = basic_features(train, test, settings)
     tr = checkpointed(feats.train)
     survival = fit_survival(tr, basic_design(), settings.basic_grid_length, settings)
@@ -124,11 +133,20 @@ def run_basic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def run_extended(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  settings: ForestSettings | None = None) -> RecipeRun:
+    """``extended_recipe`` on the two passenger tables of a folder."""
+    return extended_recipe(*_inputs(spark, data_dir), out_dir, settings)
+
+
+def extended_recipe(train: DataFrame, test: DataFrame, out_dir: str | None = None,
+                    settings: ForestSettings | None = None) -> RecipeRun:
     """Extended recipe: 16 predictors expanded to the design matrix, survival
-    forest over 10 candidates, predictions, and unscaled importance."""
+    forest over 10 candidates, predictions, and unscaled importance.
+
+    Each passenger has one row.
+    """
+    spark = train.sparkSession
     settings = settings or ForestSettings()
     out_dir = out_dir or work_dir(spark, "predict-extended")
-    train, test = _inputs(spark, data_dir)
     feats = extended_features(train, test, settings)
     tr = checkpointed(feats.train)
     titles, decks = extended_levels(tr)

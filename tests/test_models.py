@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shipwright.plans import manifests, recipes
 from shipwright.plans.models import ForestSettings, fit_age_imputer
-from shipwright.sources.tables import read_table
+from shipwright.sources.csv import read_csv, write_csv
+from shipwright.sources.tables import TEST_SCHEMA, TRAIN_SCHEMA, read_table
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +84,15 @@ def test_ingested_manifests_are_scored_once_each(spark, sf_small, extended):
     assert sum(r.Survived_given == r.Survived_pred for r in labeled) > 0.6 * len(labeled)
 
 
+def test_recipe_from_csv_files(spark, sf_small, tmp_path):
+    tables = []
+    for name, schema in (("passengers_train", TRAIN_SCHEMA), ("passengers_test", TEST_SCHEMA)):
+        write_csv(read_table(spark, sf_small, name).dropDuplicates(["PassengerId"]), f"{tmp_path}/{name}")
+        tables.append(read_csv(spark, f"{tmp_path}/{name}", schema))
+    run = recipes.basic_recipe(*tables, settings=ForestSettings(folds=3, num_trees=5, max_depth=3))
+    assert run.predictions.count() == tables[1].count()
+
+
 def test_strict_age_model_names_missing_predictor(spark):
     rows = [(i, 1 + i % 3, "male" if i % 2 else "female", float(20 + i % 30), i % 3, i % 2, float(10 + i), "S")
             for i in range(1, 120)]
