@@ -3,7 +3,8 @@
 Distinct vectors are dealt into shards. In a shard, vectors join the graph in batches: a beam search from the middle
 proposes neighbours; of these, one is dropped if a nearer one that is kept lies much closer to it than the new
 vector does. What stays are edges in different directions, long ones among them, so a search gets anywhere in few
-steps. Queries search every shard, and the best of all shards are ranked by exact distance.
+steps. Vectors that no path leads to get an edge from their nearest neighbour with a path. Queries search every shard,
+and the best of all shards are ranked by exact distance.
 
 Equal vectors are one node with the least ids, so many copies cost no more than one.
 
@@ -79,8 +80,42 @@ def prune(vectors: np.ndarray, nodes: np.ndarray, found: np.ndarray, degree: int
     return out
 
 
+def connected(vectors: np.ndarray, edges: np.ndarray, start: int) -> np.ndarray:
+    """The edges, with more of them where needed, so that paths lead from the start to every node.
+
+    A node without a path gets an edge from the nearest node that has one. Each node gives one such edge at a time, as
+    the next node may be nearer to the one just reached.
+    """
+    n, exact = len(vectors), vectors.astype(np.float64) - vectors.mean(0)
+    reached, near, dist, new = np.zeros(n, bool), np.full(n, start), np.full(n, np.inf), np.array([start])
+    while True:
+        fresh = []
+        while len(new):
+            reached[new] = True
+            fresh.append(new)
+            new = np.unique(edges[new])
+            new = new[new >= 0]
+            new = new[~reached[new]]
+        left, fresh = np.flatnonzero(~reached), np.concatenate(fresh)
+        if not len(left):
+            return edges
+        for at in range(0, len(left), 512):
+            some = left[at:at + 512]
+            far = np.square(exact[fresh]).sum(1) - 2 * exact[some] @ exact[fresh].T + np.square(exact[some]).sum(1)[:, None]
+            best = far.argmin(1)
+            far = far[np.arange(len(some)), best]
+            nearer = far < dist[some]
+            near[some[nearer]], dist[some[nearer]] = fresh[best[nearer]], far[nearer]
+        left = left[np.argsort(dist[left], kind="stable")]
+        source, first = np.unique(near[left], return_index=True)
+        new = left[first]
+        if (edges[source] >= 0).all(1).any():
+            edges = np.append(edges, np.full((n, 1), -1), 1)
+        edges[source, (edges[source] < 0).argmax(1)] = new
+
+
 def build(vectors: np.ndarray) -> tuple[np.ndarray, int]:
-    """The edges (n, DEGREE; -1: none) and the node where searches start."""
+    """The edges (n, DEGREE or more; -1: none) and the node where searches start."""
     n = len(vectors)
     edges = np.full((n, DEGREE), -1)
     start = int(squares(vectors[None], vectors.mean(0, keepdims=True))[0].argmin())
@@ -103,7 +138,7 @@ def build(vectors: np.ndarray) -> tuple[np.ndarray, int]:
             edges[to] = prune(vectors, to, np.concatenate([edges[to], back], 1))
             source, target = source[~now], target[~now]
         at += len(new)
-    return edges, start
+    return connected(vectors, edges, start), start
 
 
 def usable(vector: Column) -> Column:
@@ -151,7 +186,8 @@ def search(index: DataFrame, queries: DataFrame, key: str, vector: str, k: int =
         for batch in batches:
             for row in batch.to_pylist():
                 read = lambda c, t, shape: np.frombuffer(row[c], t).reshape(-1, shape)
-                vectors, edges = read("vectors", np.float32, row["width"]), read("edges", np.int32, DEGREE)
+                vectors = read("vectors", np.float32, row["width"])
+                edges = np.frombuffer(row["edges"], np.int32).reshape(len(vectors), -1)
                 ids, held = read("ids", np.int64, copies), np.frombuffer(row["held"], np.int32)
                 asks, queries = np.frombuffer(row["query_ids"], np.int64), read("queries", np.float32, row["width"])
                 found = beam_search(vectors, edges, row["start"], queries, WIDE_BEAM)[:, :k + 1]

@@ -153,6 +153,14 @@ def test_nearest_neighbours_against_all(spark):
     assert len(found) == 30 and hits >= 0.9 * 300
 
 
+def test_close_pairs_are_all_found(spark):
+    points = [(0, 0.5), (10, 0), (10, 1), (-10, 0), (-10, 1)]
+    df = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "id long, v array<float>")
+    found = vector_search.search(vector_search.build_index(df, "id", "v"), df, "id", "v").collect()
+    assert {(r["query_id"], r["vec_id"]) for r in found} == {(a, b) for a in range(5) for b in range(5) if a != b}
+    assert {r["query_id"]: r["vec_id"] for r in found if r["rank"] == 1 and r["query_id"]} == {1: 2, 2: 1, 3: 4, 4: 3}
+
+
 def test_archives_read_by_ranges(spark):
     rng = np.random.default_rng(7)
     pages = [(i, f"http://x/{i}", "".join(map(chr, rng.integers(32, 2000, 300 * (i % 9))))) for i in range(200)]
