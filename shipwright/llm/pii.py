@@ -7,7 +7,8 @@ letter and with it its gender. Replacements are drawn from a keyed hash of the e
 entity has one surrogate everywhere, however it is written out, and without the key nobody can trace it.
 
 All distinct entities are compared: of those with the same surrogate, or with one that is somebody's real
-data, all but one draw again, until every entity has a surrogate of its own.
+data, all but one draw again, until every entity has a surrogate of its own. After a few draws surrogates get longer, so
+there are always free ones.
 
 Edge cases: null and empty texts stay as they are; a document without personal data comes back unchanged.
 """
@@ -65,6 +66,8 @@ def find(text: str) -> list[tuple[int, int, str]]:
     if re.search(r"\d", text):
         rest = text
         for a, b, _ in found:
+#: Draws of an entity before its surrogates grow, and before they grow again.
+DRAWS = 4
             rest = rest[:a] + "_" * (b - a) + rest[b:]
         for kind, pattern in NUMBERS.items():
             hits = [m.span() for m in pattern.finditer(rest) if kind != "card" or valid_card(m[0])]
@@ -88,10 +91,11 @@ def entity(kind: str, mention: str) -> str:
 
 def surrogate(secret: bytes, kind: str, known: str, attempt: int = 0) -> str:
     """The entity that stands for ``known``; another one for each attempt."""
-    draws = hashlib.shake_256(hmac.digest(secret, f"{kind}:{attempt}:{known}".encode(), "sha256")).digest(2 * len(known) + 8)
+    longer = attempt // DRAWS
+    draws = hashlib.shake_256(hmac.digest(secret, f"{kind}:{attempt}:{known}".encode(), "sha256")).digest(2 * (len(known) + 2 * longer) + 8)
     number = lambda i: int.from_bytes(draws[2 * i:2 * i + 2])
     if kind == "ip":
-        return ".".join(str(1 + number(i) % 254) for i in range(4))
+        return ".".join(str(1 + number(i) % (999 if longer else 254)) for i in range(4))  # above 255: nobody's address
     fixed = len(known) - 1 if kind == "name" else known.rfind(".") if kind == "email" else len(known)
     out = []
     for i, c in enumerate(known):
@@ -111,11 +115,11 @@ def surrogate(secret: bytes, kind: str, known: str, attempt: int = 0) -> str:
 def written_like(mention: str, kind: str, new: str) -> str:
     """The surrogate, written as the mention is."""
     if kind in ("card", "ssn", "phone"):
-        places = [i for i, c in enumerate(mention) if c.isdigit()][-len(new):]
+        places = [i for i, c in enumerate(mention) if c.isdigit()][-len(entity(kind, mention)):]
         out = list(mention)
         for i, c in zip(places, new):
             out[i] = c
-        return "".join(out)
+        return "".join(out) + new[len(places):]
     if kind == "ip" or mention.islower():
         return new
     return new.upper() if mention.isupper() and len(mention) > 1 else "".join(
@@ -140,6 +144,14 @@ def redrawn(known: DataFrame, secret: bytes) -> DataFrame:
     def drawn(kinds: pa.Array, names: pa.Array, attempts: pa.Array) -> pa.Array:
         return pa.array([surrogate(secret, *x) for x in zip(kinds.to_pylist(), names.to_pylist(), attempts.to_pylist())], pa.string())
 
+    more = [number(len(known) + i) for i in range(2 * longer)]
+    if kind in ("card", "ssn", "phone"):
+        return "".join(out) + "".join(str(x % 10) for x in more)
+    # Syllables in the script of the entity, before what stays.
+    script = next((ALIKE.index(ALIKE_OF[c]) for c in unicodedata.normalize("NFD", known) if ALIKE_OF.get(c, "0")[0] != "0"), 1)
+    vowels, consonants = ALIKE[script - (script + 1) % 2:][:2]
+    at = known.index("@") if kind == "email" else fixed
+    out[at:at] = [group[x % len(group)] for x, group in zip(more, [consonants, vowels] * longer)]
     real = known.select("kind", F.col("known").alias("new"), F.lit(True).alias("real"))
     draws = known.withColumn("attempt", F.lit(0))
     while True:

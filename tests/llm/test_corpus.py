@@ -108,6 +108,16 @@ def test_surrogates(spark):
     assert len(set(final)) == len(final)
 
 
+def test_surrogates_never_run_out(spark):
+    # All people are made up. Of their first names' shape there are five, and three are taken.
+    found = [r["text"] for r in pii.masked(rows(spark, ["Dr. Al Khatib", "Mr. El Masri", "Dr. Ul Haq"]), "key").orderBy("doc_id").collect()]
+    first = [t.split()[1] for t in found]
+    assert len(set(first)) == 3 and not {"Al", "El", "Ul"} & set(first) and all(w.endswith("l") for w in first)
+    for kind, known in (("phone", "1234"), ("email", "a@b.com"), ("ip", "1.2.3.4"), ("name", "արամ")):
+        assert len({pii.surrogate(b"k", kind, known, i) for i in range(8, 40)}) > 25
+    assert pii.written_like("+1 2 34", "phone", "987612") == "+9 8 7612"
+
+
 def test_secrets(spark):
     # All keys are made up.
     rng = np.random.default_rng(4)
