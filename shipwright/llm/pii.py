@@ -1,7 +1,9 @@
 """Personal data replaced by surrogates of the same kind and shape.
 
 Found are e-mail addresses, IPv4 addresses, payment cards (with a valid check digit), social security
-numbers, phone numbers, and names after a form of address. Each is replaced letter by letter and digit
+numbers, phone numbers, and names. A name is told by what stands beside it (a form of address, words such as
+"my name is", an e-mail address in angle brackets), and then found wherever else the document has it with a capital.
+Each is replaced letter by letter and digit
 by digit: a vowel by a vowel of its script, a consonant by a consonant, case and punctuation stay, a name keeps its last
 letter and with it its gender. Replacements are drawn from a keyed hash of the entity, so one
 entity has one surrogate everywhere, however it is written out, and without the key nobody can trace it.
@@ -34,6 +36,17 @@ ALIKE_OF = {c: group for group in ALIKE for c in group}
 #: Forms of address before a name, in the languages of the corpus.
 ADDRESSES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Mlle", "Señor",
              "Señora", "Sr", "Sra", "Господин", "Госпожа", "Κύριος", "Κυρία"]
+#: Words before a name that has no form of address.
+CUES = ["name is", "Name is", "named", "Name:", "name:", "signed by", "Signed by", "Signed,", "regards,", "Regards,", "Sincerely,",
+        "Name ist", "heiße", "grüßen,", "Grüßen,", "m'appelle", "m’appelle", "nom est", "Cordialement,", "me llamo", "Me llamo",
+        "nombre es", "Atentamente,", "зовут", "με λένε", "Με λένε"]
+#: Words that count as a name only right after a cue ("Mr. El Masri"): elsewhere a capital doesn't make them one.
+NO_NAMES = frozenset("""a all am an and are as at be but by can do for from had has have he her his how i if in is it its my no not of on
+    or our she so that the their then there these they this to us was we were what when where who why will with you your
+    der die das ein eine und oder ist sind wir ihr sie er es ich nicht mit von zu im am auf
+    le la les un une des et ou est nous vous ils elle il je ne pas avec de du dans sur
+    el los las una y o es son nosotros ustedes yo no con del en que
+    и или в на не он она они мы вы это как что ο η το και οι τα δεν με σε""".split())
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: In this order; what one has found is hidden from the next.
@@ -44,9 +57,17 @@ NUMBERS = {
     "phone": re.compile(r"(?<!\w)(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
                         r"|(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"),
 }
-NAMES = regex.compile(r"(?<!\w)(?:" + "|".join(ADDRESSES) + r")\.? (\p{Lu}[\p{L}\p{M}'’-]+(?: \p{Lu}[\p{L}\p{M}'’-]+){0,2})")
+NAME = r"(\p{Lu}[\p{L}\p{M}'’-]+(?: \p{Lu}[\p{L}\p{M}'’-]+){0,2})"
+NAMES = regex.compile(r"(?<!\w)(?:" + "|".join(ADDRESSES) + r")\.? " + NAME)
+CUED = regex.compile(r"(?<!\w)(?:" + "|".join(CUES) + r")\s+" + NAME)
+#: Before an e-mail address that is hidden already.
+SENDERS = regex.compile(r"(?<![\w'’-])" + NAME + r" <_")
+#: What a name may end in without being part of it.
+ENDING = re.compile(r"(?:['’]s|['’-])+\Z")
 LOCAL = re.compile(r"[\w.%+-]{1,64}\Z", re.A)
 DOMAIN = re.compile(r"(?:[a-z0-9-]{1,63}\.){1,8}[a-z]{2,24}", re.I)
+#: Draws of an entity before its surrogates grow, and before they grow again.
+DRAWS = 4
 
 
 def valid_card(number: str) -> bool:
@@ -55,6 +76,24 @@ def valid_card(number: str) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
+def find_names(text: str) -> list[tuple[int, int]]:
+    """(start, end) of each word of a name, also where only another mention tells that it is one."""
+    names, found = set(), set()
+    for pattern, cues in ((NAMES, ADDRESSES), (CUED, CUES), (SENDERS, [" <_"])):
+        if any(c in text for c in cues):
+            for m in pattern.finditer(text):
+                for w in re.finditer(r"[^ ]+", m[1]):
+                    name = ENDING.sub("", w[0])
+                    names.add(name)
+                    found.add((m.start(1) + w.start(), m.start(1) + w.start() + len(name)))
+    names = {form for w in names if len(w) > 1 and w.lower() not in NO_NAMES for form in (unicodedata.normalize("NFC", w), unicodedata.normalize("NFD", w))}
+    if not names:
+        return sorted(found)
+    # Any case after the capital: a name may be in capitals at one place only.
+    mention = regex.compile(r"(?<![\p{L}\p{M}\p{N}_])(?=\p{Lu})(?i:\L<names>)(?![\p{L}\p{M}\p{N}_])", names=names)
+    return sorted(found | {m.span() for m in mention.finditer(text)})
+
+
 def find(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of each piece of personal data, in order."""
     found, at = [], text.find("@")
@@ -63,21 +102,17 @@ def find(text: str) -> list[tuple[int, int, str]]:
         if local and domain:
             found.append((local.start(), domain.end(), "email"))
         at = text.find("@", domain.end() if domain else at + 1)
+    rest = text
+    for a, b, _ in found:
+        rest = rest[:a] + "_" * (b - a) + rest[b:]
     if re.search(r"\d", text):
-        rest = text
-        for a, b, _ in found:
-#: Draws of an entity before its surrogates grow, and before they grow again.
-DRAWS = 4
-            rest = rest[:a] + "_" * (b - a) + rest[b:]
         for kind, pattern in NUMBERS.items():
             hits = [m.span() for m in pattern.finditer(rest) if kind != "card" or valid_card(m[0])]
             found += [(a, b, kind) for a, b in hits]
             if hits:
                 ends = [0, *(x for span in hits for x in span), len(rest)]
                 rest = "".join(rest[a:b] if i % 2 == 0 else "\0" * (b - a) for i, (a, b) in enumerate(zip(ends, ends[1:])))
-    if any(a in text for a in ADDRESSES):
-        for m in NAMES.finditer(text):
-            found += [(m.start(1) + w.start(), m.start(1) + w.end(), "name") for w in re.finditer(r"[^ ]+", m[1])]
+    found += [(a, b, "name") for a, b in find_names(rest)]
     found.sort()
     return [x for i, x in enumerate(found) if not i or x[0] >= found[i - 1][1]]
 
@@ -109,6 +144,14 @@ def surrogate(secret: bytes, kind: str, known: str, attempt: int = 0) -> str:
             out.append(chr(0x4E00 + number(i) % 5000) if "一" <= c <= "鿿" else chr(0xAC00 + number(i) % 11172) if "가" <= c <= "힣" else "x")
     if kind == "card":
         out[-1] = next(d for d in "0123456789" if valid_card("".join(out[:-1]) + d))
+    more = [number(len(known) + i) for i in range(2 * longer)]
+    if kind in ("card", "ssn", "phone"):
+        return "".join(out) + "".join(str(x % 10) for x in more)
+    # Syllables in the script of the entity, before what stays.
+    script = next((ALIKE.index(ALIKE_OF[c]) for c in unicodedata.normalize("NFD", known) if ALIKE_OF.get(c, "0")[0] != "0"), 1)
+    vowels, consonants = ALIKE[script - (script + 1) % 2:][:2]
+    at = known.index("@") if kind == "email" else fixed
+    out[at:at] = [group[x % len(group)] for x, group in zip(more, [consonants, vowels] * longer)]
     return "".join(out)
 
 
@@ -144,14 +187,6 @@ def redrawn(known: DataFrame, secret: bytes) -> DataFrame:
     def drawn(kinds: pa.Array, names: pa.Array, attempts: pa.Array) -> pa.Array:
         return pa.array([surrogate(secret, *x) for x in zip(kinds.to_pylist(), names.to_pylist(), attempts.to_pylist())], pa.string())
 
-    more = [number(len(known) + i) for i in range(2 * longer)]
-    if kind in ("card", "ssn", "phone"):
-        return "".join(out) + "".join(str(x % 10) for x in more)
-    # Syllables in the script of the entity, before what stays.
-    script = next((ALIKE.index(ALIKE_OF[c]) for c in unicodedata.normalize("NFD", known) if ALIKE_OF.get(c, "0")[0] != "0"), 1)
-    vowels, consonants = ALIKE[script - (script + 1) % 2:][:2]
-    at = known.index("@") if kind == "email" else fixed
-    out[at:at] = [group[x % len(group)] for x, group in zip(more, [consonants, vowels] * longer)]
     real = known.select("kind", F.col("known").alias("new"), F.lit(True).alias("real"))
     draws = known.withColumn("attempt", F.lit(0))
     while True:

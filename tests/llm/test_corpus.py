@@ -118,6 +118,18 @@ def test_surrogates_never_run_out(spark):
     assert pii.written_like("+1 2 34", "phone", "987612") == "+9 8 7612"
 
 
+def test_every_mention_of_a_name_is_replaced(spark):
+    # All people are made up.
+    texts = ["Mr. Novak came. Later Novak paid for NOVAK's car.", "Hello, my name is Ilse Brandt. Call Ilse!", "From: Bo Day <bo.day@corp.example> Thanks, Bo",
+             "Mr. El Masri said: El Niño. Masri left."]
+    found = [r["text"] for r in pii.masked(rows(spark, texts), "key").orderBy("doc_id").collect()]
+    words = found[0].replace(".", "").replace("'s", "").split()
+    assert words[1] == words[4] == words[7].capitalize() != "Novak" and words[7].isupper()
+    assert not any(name in found[1] + found[2] for name in ("Ilse", "Brandt", "Bo ", "Day", "bo.day"))
+    assert found[2].split()[1] == found[2].split()[-1]
+    assert "said: El Niño." in found[3] and "Masri" not in found[3]
+
+
 def test_secrets(spark):
     # All keys are made up.
     rng = np.random.default_rng(4)
