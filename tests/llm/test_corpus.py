@@ -78,6 +78,14 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicates(rows(spark, [])).isEmpty()
 
 
+def test_similar_texts_meet_beside_many_with_the_same_passage(spark):
+    # Made up: all texts share a long passage, and only the last two enough to be similar. Their sketches agree in the passage alone.
+    passage, both = prose(42000, 430), prose(42001, 20)
+    texts = [" ".join(passage + (both if i > 37 else prose(42100 + i, 20)) + prose(42200 + i, 50)) for i in range(40)]
+    found = near_duplicates.near_duplicates(rows(spark, texts)).orderBy("doc_id").collect()
+    assert [r["class_id"] for r in found] == [*range(39), 38]
+
+
 def test_similarity_is_that_of_ordered_shingles():
     rng = np.random.default_rng(3)
     for _ in range(50):
