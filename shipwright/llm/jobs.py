@@ -11,8 +11,8 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwright.llm import mixing, near_duplicates, pii, quality, secret_scan, token_counts, trie_bpe, vector_search, warc
-from shipwright.llm.tables import table
+from shipwright.llm import conversation_repair, mixing, near_duplicates, pii, quality, secret_scan, token_counts, trie_bpe, vector_search, warc
+from shipwright.llm.tables import null_safe, table
 
 #: Tokens that fit into a training sequence.
 CONTEXT = 2048
@@ -95,3 +95,12 @@ def pages_archived(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix with sources at their target weights takes from every document."""
     return mixing.mix(table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def conversations_repaired(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """What the cheapest repair of every conversation found and did; ``ids`` (conv_id) also names those without rows."""
+    report = conversation_repair.report(conversation_repair.repaired(rows))
+    counts = [c for c in report.columns if report.schema[c].dataType.simpleString() == "bigint" and c != "conv_id"]
+    return null_safe(ids, report, ["conv_id"]).select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
