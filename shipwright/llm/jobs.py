@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwright.llm import conversation_repair, mixing, near_duplicates, pii, quality, secret_scan, token_counts, trie_bpe, vector_search, warc
+from shipwright.llm import conversation_repair, mixing, near_duplicates, pii, projection_forest, quality, secret_scan, token_counts, trie_bpe, vector_search, warc
 from shipwright.llm.tables import null_safe, table
 
 #: Tokens that fit into a training sequence.
@@ -104,3 +104,8 @@ def conversations_repaired(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return null_safe(ids, report, ["conv_id"]).select(
         "conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
         F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
+
+
+def embeddings_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vectors each vector is nearly equal to, and the one of each group to keep."""
+    return projection_forest.near_duplicates(table(spark, data_dir, "embeddings"))
