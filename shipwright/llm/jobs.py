@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwright.llm import conversation_repair, mixing, near_duplicates, pii, projection_forest, quality, secret_scan, token_counts, trie_bpe, vector_search, warc
+from shipwright.llm import conversation_repair, lexical_search, mixing, near_duplicates, pii, projection_forest, quality, secret_scan, token_counts, trie_bpe, vector_search, warc
 from shipwright.llm.tables import null_safe, table
 
 #: Tokens that fit into a training sequence.
@@ -109,3 +109,9 @@ def conversations_repaired(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def embeddings_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vectors each vector is nearly equal to, and the one of each group to keep."""
     return projection_forest.near_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find passages that leaked into the corpus."""
+    index = lexical_search.build_index(table(spark, data_dir, "documents"))
+    return lexical_search.search(index, table(spark, data_dir, "benchmark"))
