@@ -17,14 +17,18 @@ WORDS, SIMILAR = 5, 0.8
 #: Independent sketches per text, and the shingles that each samples. Two texts at the least similarity agree in a
 #: sketch with a chance of 0.8 ** 4, so all 20 miss such a pair three times in 100,000.
 SKETCHES, SAMPLE = 20, 4
+#: Ways to split a large bucket, levels of each, and minima that a level goes by.
+SPLITS, LEVELS, MINIMA = 16, 6, 2
 
 _RNG = np.random.default_rng(5)
 _WORD = _RNG.integers(1, 1 << 63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ORDER = _RNG.integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = _RNG.integers(1, 1 << 63, SAMPLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+_LEAST = _RNG.integers(1, 1 << 63, SPLITS * LEVELS * MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+
+def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that each bit depends on all."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
@@ -43,7 +47,7 @@ def labelled_shingles(text: str) -> np.ndarray:
     n = len(codes) - WORDS + 1
     x = np.zeros(n, np.uint64)
     for k in range(WORDS):
-        x = _mixed(x + codes[k:k + n] * _WORD[k])
+        x = mixed(x + codes[k:k + n] * _WORD[k])
     order = np.argsort(x, kind="stable")
     ranked = x[order]
     first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
@@ -51,7 +55,7 @@ def labelled_shingles(text: str) -> np.ndarray:
         return x
     label = np.empty(n, np.uint64)
     label[order] = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
-    return np.where(label > 0, _mixed(x + label), x)
+    return np.where(label > 0, mixed(x + label), x)
 
 
 def sketches(shingles: np.ndarray) -> np.ndarray:
@@ -60,10 +64,18 @@ def sketches(shingles: np.ndarray) -> np.ndarray:
     for k in range(SKETCHES):
         x = shingles * _ORDER[k]
         at = np.sort(np.argpartition(x, SAMPLE)[:SAMPLE]) if len(x) > SAMPLE else np.arange(len(x))
-        out[k] = (_mixed(shingles[at] + _ORDER[k]) * _PLACE[:len(at)]).sum(dtype=np.uint64)
+        out[k] = (mixed(shingles[at] + _ORDER[k]) * _PLACE[:len(at)]).sum(dtype=np.uint64)
     return out
 
 
+def minima(shingles: np.ndarray) -> np.ndarray:
+    """The shingle that comes first in each of many random orders; two texts agree in a share of them near Jaccard's coefficient."""
+    out = np.full(len(_LEAST), np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(shingles), 4096):
+        out = np.minimum(out, (shingles[at:at + 4096] * _LEAST[:, None]).min(1))
+    return mixed(out)
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
     """Shingles shared in order over shingles in either, or 0.0 if under ``least``.
 
