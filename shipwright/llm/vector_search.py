@@ -8,8 +8,9 @@ and the best of all shards are ranked by exact distance.
 
 Equal vectors are one node with the least ids, so many copies cost no more than one.
 
-Edge cases: vectors that are null, zero, or hold a null or non-finite component take no part; vectors meet only
-those of their own length; a query that has fewer candidates gets all of them.
+Edge cases: vectors that are null, zero, or hold a null or non-finite component take no part, nor do rows without a key; repeated
+rows are one; vectors meet only those of their own length; a query that has fewer candidates gets all of them; if more
+vectors are equally near than a search keeps in view, the whole shard is read for that query.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def beam_search(vectors: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, beam: int = BEAM) -> np.ndarray:
     """The nodes nearest to each query, nearest first, -1 where there are fewer. All queries take their steps together."""
     n = len(queries)
-    near, dist = np.full((n, beam), -1), np.full((n, beam), np.inf, np.float32)
+    near, dist = np.full((n, beam), -1), np.full((n, beam), np.inf, vectors.dtype)
     near[:, 0], dist[:, 0] = start, squares(np.broadcast_to(vectors[start], (n, 1, vectors.shape[1])), queries)[:, 0]
     done, live = np.zeros((n, beam), bool), np.arange(n)
     while len(live):
@@ -53,7 +54,7 @@ def beam_search(vectors: np.ndarray, edges: np.ndarray, start: int, queries: np.
         done[live, at] = True
         new = edges[near[live, at]]
         known = (new[:, :, None] == near[live][:, None, :]).any(2) | (new < 0)
-        far = np.where(known, np.inf, squares(vectors[new], queries[live])).astype(np.float32)
+        far = np.where(known, np.inf, squares(vectors[new], queries[live])).astype(vectors.dtype)
         new = np.where(known, -1, new)
         all_dist = np.concatenate([dist[live], far], 1)
         best = np.argsort(all_dist, 1, kind="stable")[:, :beam]
@@ -146,9 +147,36 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def working(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision if their squares neither overflow nor vanish in it, else in double precision."""
+    largest = np.abs(vectors).max(1)
+    return vectors.astype(np.float32 if largest.max() < 1e15 and largest.min() > 1e-15 else np.float64)
+
+
+def nearest(vectors: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, node, distance): the ``k`` nearest nodes found for each query and all that are as near as the last of them."""
+    fast = working(np.concatenate([vectors, queries]))
+    found = beam_search(fast[:len(vectors)], edges, start, fast[len(vectors):], WIDE_BEAM)
+    wide = queries.astype(np.float64)
+    dist = np.concatenate([np.sqrt(squares(vectors[found[at:at + 128]].astype(np.float64), wide[at:at + 128])) for at in range(0, len(wide), 128)])
+    dist[found < 0] = np.inf
+    order = np.argsort(dist, 1, kind="stable")
+    found, dist = np.take_along_axis(found, order, 1), np.take_along_axis(dist, order, 1)
+    last = dist[:, min(k, dist.shape[1]) - 1]
+    near = np.isfinite(dist) & (dist <= last[:, None])
+    tied = np.isfinite(dist[:, -1]) & (dist[:, -1] == last)  # more vectors than are in view may be just as near
+    near[tied] = False
+    parts = [(*np.nonzero(near), found[near], dist[near])]
+    for q in np.flatnonzero(tied).tolist():
+        every = np.sqrt(np.square(vectors.astype(np.float64) - wide[q]).sum(1))
+        nodes = np.flatnonzero(every <= np.partition(every, k - 1)[k - 1])
+        parts.append((np.full(len(nodes), q), nodes, nodes, every[nodes]))
+    return tuple(np.concatenate([p[i] for p in parts]) for i in (0, 2, 3))
+
+
 def build_index(rows: DataFrame, key: str, vector: str, copies: int = 11, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row per shard: vectors, edges and ids as numpy bytes. Of equal vectors the ``copies`` least ids are held."""
-    rows = rows.filter(usable(F.col(vector))).select(F.col(key).alias("id"), F.col(vector).cast("array<float>").alias("v"))
+    rows = rows.filter(usable(F.col(vector)) & F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(vector).cast("array<float>").alias("v")).distinct()
     least = Window.partitionBy("v").orderBy("id")
     nodes = rows.withColumn("nth", F.row_number().over(least)).filter(F.col("nth") <= copies).groupBy("v").agg(
         F.sort_array(F.collect_list("id")).alias("ids"))
@@ -159,7 +187,7 @@ def build_index(rows: DataFrame, key: str, vector: str, copies: int = 11, shard_
     def graph(keys: tuple, table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("first", "ascending")])
         vectors = np.array(table["v"].to_pylist(), np.float32)
-        edges, start = build(vectors)
+        edges, start = build(working(vectors))
         ids = np.array([x + [-1] * (copies - len(x)) for x in table["ids"].to_pylist()], np.int64)
         held = np.array([len(x) for x in table["ids"].to_pylist()], np.int32)
         return pa.table({"width": [keys[0].as_py()], "shard": [keys[1].as_py()], "start": [start], "vectors": [vectors.tobytes()],
@@ -171,7 +199,10 @@ def build_index(rows: DataFrame, key: str, vector: str, copies: int = 11, shard_
 
 
 def search(index: DataFrame, queries: DataFrame, key: str, vector: str, k: int = 10, copies: int = 11) -> DataFrame:
-    """(query_id, rank, vec_id, score): the ``k`` nearest found for each query but itself, ties to the smaller id."""
+    """(query_id, rank, vec_id, score): the ``k`` nearest found for each query but itself, ties to the smaller id.
+
+    A shard stays in its task and the queries stream past it, block by block.
+    """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), BLOCK_ROWS):
@@ -179,29 +210,35 @@ def search(index: DataFrame, queries: DataFrame, key: str, vector: str, k: int =
                 for width in sorted(set(widths)):
                     mine = [i for i, w in enumerate(widths) if w == width]
                     yield pa.RecordBatch.from_pydict({
-                        "width": pa.array([width], pa.int32()), "query_ids": [np.array([ids[i] for i in mine], np.int64).tobytes()],
-                        "queries": [np.array([vectors[i] for i in mine], np.float32).tobytes()]})
+                        "width": pa.array([width], pa.int32()), "ids": [np.array([ids[i] for i in mine], np.int64).tobytes()],
+                        "vectors": [np.array([vectors[i] for i in mine], np.float32).tobytes()]})
 
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = None
         for batch in batches:
-            for row in batch.to_pylist():
-                read = lambda c, t, shape: np.frombuffer(row[c], t).reshape(-1, shape)
-                vectors = read("vectors", np.float32, row["width"])
-                edges = np.frombuffer(row["edges"], np.int32).reshape(len(vectors), -1)
-                ids, held = read("ids", np.int64, copies), np.frombuffer(row["held"], np.int32)
-                asks, queries = np.frombuffer(row["query_ids"], np.int64), read("queries", np.float32, row["width"])
-                found = beam_search(vectors, edges, row["start"], queries, WIDE_BEAM)[:, :k + 1]
-                q, c = np.nonzero(found >= 0)
-                node = found[q, c]
-                score = np.sqrt(np.square(vectors[node].astype(np.float64) - queries[q].astype(np.float64)).sum(1))
+            for at in range(len(batch)):
+                row = batch.slice(at, 1).to_pylist()[0]
+                vectors, ids = np.frombuffer(row["vectors"], np.float32).reshape(-1, row["width"]), np.frombuffer(row["ids"], np.int64)
+                if row["edges"] is not None:  # the shard comes before its queries
+                    shard = vectors, np.frombuffer(row["edges"], np.int32).reshape(len(vectors), -1), row["start"]
+                    named, held = ids.reshape(-1, copies), np.frombuffer(row["held"], np.int32)
+                    continue
+                q, node, score = nearest(*shard, vectors, k + 1)
                 each = np.repeat(np.arange(len(q)), held[node])
                 copy = np.arange(len(each)) - np.repeat(np.cumsum(held[node]) - held[node], held[node])
-                out = asks[q[each]], ids[node[each], copy], score[each]
-                other = out[0] != out[1]
-                yield pa.RecordBatch.from_arrays([pa.array(x[other]) for x in out], ["query_id", "vec_id", "score"])
-
-    asked = queries.filter(usable(F.col(vector))).select(F.col(key).cast("long"), F.col(vector).cast("array<float>"), F.size(vector))
-    asked = stored(asked.mapInArrow(blocks, "width int, query_ids binary, queries binary"), "queries")
-    hits = index.join(asked, "width").repartition(F.col("shard"), F.xxhash64("query_ids")).mapInArrow(nearest, "query_id long, vec_id long, score double")
+                query, found, score = ids[q[each]], named[node[each], copy], score[each]
+                order = np.lexsort((found, score, query))
+                order = order[query[order] != found[order]]
+                _, first, count = np.unique(query[order], return_index=True, return_counts=True)
+                order = order[np.arange(len(order)) - np.repeat(first, count) < k]
+                yield pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (query, found, score)], ["query_id", "vec_id", "score"])
+
+    asked = queries.filter(usable(F.col(vector)) & F.col(key).isNotNull()).select(
+        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("v")).distinct().withColumn("width", F.size("v"))
+    asked = stored(asked.mapInArrow(blocks, "width int, ids binary, vectors binary"), "queries")
+    asked = index.select("width", "shard").join(asked, "width")
+    stream = index.unionByName(asked, allowMissingColumns=True).repartition(max(index.count(), 1), "width", "shard").sortWithinPartitions(
+        "width", "shard", F.col("edges").isNull())
+    hits = stream.mapInArrow(answered, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
