@@ -17,15 +17,15 @@ WORDS, SIMILAR = 5, 0.8
 #: Independent sketches per text, and the shingles that each samples. Two texts at the least similarity agree in a
 #: sketch with a chance of 0.8 ** 4, so all 20 miss such a pair three times in 100,000.
 SKETCHES, SAMPLE = 20, 4
-#: Ways to split a large bucket, levels of each, and minima that a level goes by.
-SPLITS, LEVELS, MINIMA = 16, 6, 2
+#: Ways to split a large bucket, levels of each, and minima that a level goes by; and minima in all, by which texts are judged alike.
+SPLITS, LEVELS, MINIMA, JUDGED = 16, 6, 2, 384
 
 _RNG = np.random.default_rng(5)
 _WORD = _RNG.integers(1, 1 << 63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ORDER = _RNG.integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = _RNG.integers(1, 1 << 63, SAMPLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_LEAST = _RNG.integers(1, 1 << 63, SPLITS * LEVELS * MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LEAST = _RNG.integers(1, 1 << 63, JUDGED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
