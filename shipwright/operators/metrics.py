@@ -10,18 +10,13 @@ def regression_metrics(df: DataFrame, label: str, prediction: str, group_cols: l
     """n, rmse, mae and r2 (squared correlation, NULL if either side is constant)."""
     group_cols = group_cols or []
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
-    agg = df.groupBy(*group_cols).agg(
+    constant = (F.min(y) == F.max(y)) | (F.min(p) == F.max(p))  # the correlation of a constant is an error, or noise
+    together = F.nullif(F.stddev_pop(y) * F.stddev_pop(p), F.lit(0.0))
+    r2 = F.when(~constant, F.least(F.lit(1.0), F.pow(F.covar_pop(y, p) / together, 2)))
+    return df.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg((p - y) * (p - y))).alias("rmse"),
-        F.avg(F.abs(p - y)).alias("mae"),
-        F.sum(y).alias("__sy"), F.sum(p).alias("__sp"), F.sum(y * y).alias("__syy"),
-        F.sum(p * p).alias("__spp"), F.sum(y * p).alias("__syp"))
-    n = F.col("n").cast("double")
-    cov = n * F.col("__syp") - F.col("__sy") * F.col("__sp")
-    vy = n * F.col("__syy") - F.col("__sy") * F.col("__sy")
-    vp = n * F.col("__spp") - F.col("__sp") * F.col("__sp")
-    r2 = F.when((vy > 0) & (vp > 0), F.least(F.lit(1.0), F.greatest(F.lit(0.0), cov * cov / (vy * vp))))
-    return agg.withColumn("r2", r2).drop("__sy", "__sp", "__syy", "__spp", "__syp")
+        F.avg(F.abs(p - y)).alias("mae"), r2.alias("r2"))
 
 
 def confusion_counts(df: DataFrame, label: str, prediction: str, group_cols: list[str] | None = None,

@@ -28,9 +28,9 @@ from shipwright.functions.text import extract_deck, extract_title, has_cabin
 from shipwright.operators.encoders import fit_levels
 from shipwright.operators.folds import assign_folds
 from shipwright.operators.forest import stable_layout
-from shipwright.operators.metrics import classification_metrics, regression_metrics
+from shipwright.operators.joint_forests import Growth, cross_validate_forests
 from shipwright.operators.skew import attach_group_count
-from shipwright.operators.tuning import cross_validate, grid_candidates, selected_candidate, summarize
+from shipwright.operators.tuning import grid_candidates, selected_candidate, summarize
 from shipwright.plans.fills import median_of
 
 #: Value standing in for a missing predictor inside the feature vector; far below
@@ -42,16 +42,32 @@ PORTS = ["C", "Q", "S"]
 @dataclass
 class ForestSettings:
     """Tuning and forest sizes. Folds, seed and grid lengths follow the recipes;
-    tree count and depth are this library's choices (see the README)."""
+    the forests' sizes are this library's choices (see the README).
+
+    ``min_node_rows``: the fewest training rows on either side of a split; ``bins``: the most intervals that
+    a number is cut into; ``row_share``: the share of rows drawn for each tree. Smaller shares and fewer bins
+    make large tables cheaper to learn from.
+    """
     seed: int = 666
     folds: int = 10
     num_trees: int = 20
     max_depth: int = 6
-    parallelism: int = 8
+    min_node_rows: int = 1
+    bins: int = 32
+    row_share: float = 1.0
     age_grid_length: int = 3
     basic_grid_length: int = 5
     extended_grid_length: int = 10
 
+    def growth(self) -> Growth:
+        return Growth(self.folds, self.num_trees, self.max_depth, self.seed, self.min_node_rows, self.bins, self.row_share)
+
+    def forest(self, estimator, features: str, candidate: int, **columns: str):
+        """An unfitted MLlib forest that tries ``candidate`` features at each split."""
+        return estimator(featuresCol=features, labelCol="__label", numTrees=self.num_trees, maxDepth=self.max_depth, maxBins=max(self.bins, 2),
+                         minInstancesPerNode=self.min_node_rows, subsamplingRate=self.row_share,
+                         featureSubsetStrategy=str(candidate), seed=self.seed, **columns)
+
 
 # ---------------------------------------------------------------- SQL helpers
 
@@ -161,23 +177,14 @@ def fit_age_imputer(train: DataFrame, settings: ForestSettings, strict: bool = T
         complete = complete & F.expr(sql).isNotNull()
     known = known.filter(complete)
     asm = VectorAssembler(inputCols=names, outputCol="__age_features")
-    data = asm.transform(SQLTransformer(statement=fit_stmt).transform(known)) \
-        .select("PassengerId", F.col("Age").alias("__label"), "__age_features")
+    data = SQLTransformer(statement=fit_stmt).transform(known).select("PassengerId", F.col("Age").alias("__label"), *names)
     data = stable_layout(assign_folds(data, "PassengerId", settings.folds, settings.seed), "PassengerId").persist()
     candidates = grid_candidates(len(design), settings.age_grid_length)
-
-    def make(c):
-        return RandomForestRegressor(featuresCol="__age_features", labelCol="__label", predictionCol="__age_pred",
-                                     numTrees=settings.num_trees, maxDepth=settings.max_depth,
-                                     featureSubsetStrategy=str(c), seed=settings.seed)
-
-    rows = cross_validate(data, make, candidates, settings.folds,
-                          lambda p: regression_metrics(p, "__label", "__age_pred").drop("n"),
-                          parallelism=settings.parallelism)
+    rows = cross_validate_forests(data, names, "__label", "PassengerId", candidates, settings.growth(), classify=False)
     report = summarize(train.sparkSession, rows, ["rmse", "mae", "r2"], "rmse", "rmse", higher_is_better=False)
     report = report.select("candidate", "rmse", "mae", "r2", "rmse_sd", "selected")
     chosen = selected_candidate(report)
-    forest = make(chosen).fit(data)
+    forest = settings.forest(RandomForestRegressor, "__age_features", chosen, predictionCol="__age_pred").fit(asm.transform(data))
     data.unpersist()
     model = PipelineModel(stages=[SQLTransformer(statement=apply_stmt), asm, forest])
     return AgeImputer(model, report, chosen)
@@ -307,6 +314,11 @@ class SurvivalModel:
         return self.model.transform(df).select("PassengerId", F.col("__pred").cast("int").alias("Survived"))
 
 
+def survival_forest(settings: ForestSettings, candidate: int) -> RandomForestClassifier:
+    return settings.forest(RandomForestClassifier, "__features", candidate, predictionCol="__pred", rawPredictionCol="__raw",
+                           probabilityCol="__prob")
+
+
 def fit_survival(train_rows: DataFrame, design: list[tuple[str, str]], grid_length: int,
                  settings: ForestSettings) -> SurvivalModel:
     """Tune features-per-split by stratified k-fold accuracy, then refit on all rows."""
@@ -314,26 +326,16 @@ def fit_survival(train_rows: DataFrame, design: list[tuple[str, str]], grid_leng
     names = [f"__d{i}" for i in range(len(design))]
     sqlt = SQLTransformer(statement=stmt)
     asm = VectorAssembler(inputCols=names, outputCol="__features")
-    data = asm.transform(sqlt.transform(train_rows)).select(
-        "PassengerId", F.col("Survived").cast("double").alias("__label"), "__features")
+    data = sqlt.transform(train_rows).select("PassengerId", F.col("Survived").cast("double").alias("__label"), *names)
     data = stable_layout(assign_folds(data, "PassengerId", settings.folds, settings.seed, strata="__label"),
                          "PassengerId").persist()
     candidates = grid_candidates(len(design), grid_length)
-
-    def make(c):
-        return RandomForestClassifier(featuresCol="__features", labelCol="__label", predictionCol="__pred",
-                                      rawPredictionCol="__raw", probabilityCol="__prob",
-                                      numTrees=settings.num_trees, maxDepth=settings.max_depth,
-                                      featureSubsetStrategy=str(c), seed=settings.seed)
-
-    rows = cross_validate(data, make, candidates, settings.folds,
-                          lambda p: classification_metrics(p, "__label", "__pred").drop("n"),
-                          parallelism=settings.parallelism)
+    rows = cross_validate_forests(data, names, "__label", "PassengerId", candidates, settings.growth(), classify=True)
     report = summarize(train_rows.sparkSession, rows, ["accuracy", "kappa"], "accuracy", "accuracy",
                        higher_is_better=True)
     report = report.select("candidate", "accuracy", "kappa", "accuracy_sd", "selected")
     chosen = selected_candidate(report)
-    forest = make(chosen).fit(data)
+    forest = survival_forest(settings, chosen).fit(asm.transform(data))
     data.unpersist()
     model = PipelineModel(stages=[sqlt, asm, forest])
     return SurvivalModel(model, report, chosen, [n for n, _ in design])
