@@ -10,20 +10,23 @@ design columns, imputed ages and holdout scores.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwright.operators.folds import assign_folds
-from shipwright.operators.forest import unscaled_importance
+from shipwright.operators.forest import stable_layout, unscaled_importance
 from shipwright.operators.metrics import classification_metrics, regression_metrics
 from shipwright.operators.profiling import missing_count
 from shipwright.operators.tuning import grid_candidates
 from shipwright.plans.common import passengers
 from shipwright.plans.models import (AgeImputer, ForestSettings, Features, SurvivalModel, basic_design,
                                      basic_features, basic_rows, extended_design, extended_features, extended_levels,
-                                     extended_rows, fit_age_imputer, fit_survival, with_logged_fare, with_raw_fare)
+                                     extended_rows, fit_age_imputer, fit_survival, survival_forest, with_logged_fare,
+                                     with_raw_fare)
 from shipwright.session import checkpointed, work_dir
 from shipwright.sources.csv import read_csv, write_csv
 from shipwright.sources.tables import TEST, TRAIN, read_table
@@ -198,6 +201,28 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("n", "accuracy", "kappa", F.lit(share).cast("double").alias("majority_share"))
 
 
+def compare_forest_settings(spark: SparkSession, data_dir: str, changes: dict | None = None) -> DataFrame:
+    """The extended recipe's forest under other sizes, scored on the hidden outcomes.
+
+    Each of ``changes`` (setting's name to its new value) is tried alone, with the features per split that the recipe chose.
+    """
+    names = {"trees": "num_trees", "depth": "max_depth", "node_rows": "min_node_rows", "bins": "bins", "row_share": "row_share"}
+    changes = changes or {"trees": 40, "depth": 9, "node_rows": 50, "bins": 12, "row_share": 0.3}
+    run, base = fitted_extended(spark, data_dir), ForestSettings()
+    design = PipelineModel(run.survival.model.stages[:-1])
+    train = run.features.train.withColumn("__label", F.col("Survived").cast("double"))
+    train = stable_layout(design.transform(train).select("PassengerId", "__label", "__features"), "PassengerId").persist()
+    test = checkpointed(design.transform(run.features.test.join(_holdout(spark, data_dir), "PassengerId")).select("__outcome", "__features"))
+    out = []
+    for setting in ["base", *changes]:
+        used = base if setting == "base" else replace(base, **{names[setting]: changes[setting]})
+        scored = survival_forest(used, run.survival.candidate).fit(train).transform(test)
+        values = [F.lit(getattr(used, f)).cast("double" if n == "row_share" else "int").alias(n) for n, f in names.items()]
+        out.append(checkpointed(classification_metrics(scored, "__outcome", "__pred").select(F.lit(setting).alias("setting"), *values, "n", "accuracy", "kappa")))
+    train.unpersist()
+    return reduce(DataFrame.unionByName, out)
+
+
 def compare_recipes_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both recipes scored on the hidden outcomes, one row each."""
     out = []

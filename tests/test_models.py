@@ -42,6 +42,41 @@ def test_cv_report_selects_best(extended):
     assert age.selected.sum() == 1 and (age.mae <= age.rmse).all()
 
 
+def test_forest_settings_are_compared(spark, sf_small, extended):
+    rows = {r["setting"]: r.asDict() for r in recipes.compare_forest_settings(spark, sf_small).collect()}
+    used = ["trees", "depth", "node_rows", "bins", "row_share"]
+    assert set(rows) == {"base", *used} and len({r["n"] for r in rows.values()}) == 1
+    for name, row in rows.items():
+        assert [u for u in used if row[u] != rows["base"][u]] == [name] * (name != "base") and row["accuracy"] >= 0.70
+    assert rows["base"]["accuracy"] == recipes.holdout_evaluation(spark, sf_small).first()["accuracy"]
+
+
+def test_basic_recipe(spark, sf_small):
+    run = recipes.fitted_basic(spark, sf_small)
+    out = read_table(spark, sf_small, "holdout_outcomes").withColumnRenamed("Survived", "y")
+    accuracy = run.predictions.join(out, "PassengerId").agg(F.avg((F.col("y") == F.col("Survived")).cast("double"))).first()[0]
+    assert accuracy >= max(0.70, recipes.majority_share(spark, sf_small))
+    for table, features in (("passengers_train", run.features.train), ("passengers_test", run.features.test)):
+        given = {r.PassengerId: r for r in read_table(spark, sf_small, table).collect()}
+        fares = sorted(math.log1p(r.Fare) for r in given.values() if r.Fare is not None)
+        median = (fares[(len(fares) - 1) // 2] + fares[len(fares) // 2]) / 2
+        rows = features.collect()
+        assert sorted(r.PassengerId for r in rows) == sorted(given)
+        for f in rows:
+            r = given[f.PassengerId]
+            assert (f.Pclass, f.Sex, f.SibSp, f.Parch, f.FamilySize, f.HasCabin) == (
+                r.Pclass, int(r.Sex == "male"), r.SibSp, r.Parch, r.SibSp + r.Parch + 1, int(bool(r.Cabin)))
+            assert (f.EmbarkedC, f.EmbarkedQ, f.EmbarkedS) == tuple(int(r.Embarked == p) for p in "CQS")
+            assert math.isclose(f.Fare, median if r.Fare is None else math.log1p(r.Fare)) and f.Age is not None and r.Age in (None, f.Age)
+
+
+def test_tuning_grid_rows(spark, sf_small, extended):
+    found = [tuple(r) for r in recipes.tuning_grid(spark, sf_small).collect()]
+    width = len(extended.survival.feature_names)
+    spread = lambda n, length: sorted({int(2 + (n - 2) * i / (length - 1) + 1e-9) for i in range(length)})
+    assert found == [(m, n, c) for m, n, length in (("age", 9, 3), ("basic", 12, 5), ("extended", width, 10)) for c in spread(n, length)]
+
+
 def test_ages_filled_within_training_range(spark, sf_small, extended):
     tr = extended.features.train.toPandas()
     te = extended.features.test.toPandas()
@@ -81,7 +116,7 @@ def test_ingested_manifests_are_scored_once_each(spark, sf_small, extended):
     assert scored.keys() == current.keys()
     assert all(r.Survived_given == current[k] and r.Survived_pred in (0, 1) for k, r in scored.items())
     labeled = [r for r in scored.values() if r.Survived_given is not None]
-    assert sum(r.Survived_given == r.Survived_pred for r in labeled) > 0.6 * len(labeled)
+    assert sum(r.Survived_given == r.Survived_pred for r in labeled) >= 0.7 * len(labeled)
 
 
 def test_recipe_from_csv_files(spark, sf_small, tmp_path):
