@@ -2,12 +2,11 @@
 
 ``latest_per_key`` keeps, per key, the row with the greatest ordering columns: a
 single grouped ``max(struct(...))``, combined map-side, so arrival order never
-matters and repeats collapse. ``SnapshotTable`` stores the merged result as
-numbered Parquet versions under one folder; a merge reads the newest complete
-version below the one it writes, folds a batch in and writes the next version.
+matters and repeats collapse. ``SnapshotTable`` stores the result as numbered
+versions under one folder: small sets of changes, and now and then the whole table.
 
 Nothing is ever overwritten or deleted: each write goes to a fresh attempt
-folder ``v=<n>.<id>``, and a version counts once its attempt has committed
+folder, and a version counts once its attempt has committed
 (``_SUCCESS``). Writing a version that already has a committed attempt is a
 no-op, so a batch replayed after a failure leaves the table as it was.
 """
@@ -24,6 +23,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> Dat
     """One row per key: the one with the greatest ``order_cols`` (then the other
     columns, which only matters between identical rows)."""
     rest = [c for c in df.columns if c not in keys and c not in order_cols]
+    if not order_cols + rest:
+        return df.distinct()
     best = F.max(F.struct(*[F.col(c) for c in order_cols + rest])).alias("__best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in order_cols + rest]) \
         .select(*df.columns)
@@ -68,37 +69,62 @@ class CommittedFolders:
 
 
 class SnapshotTable:
-    """A table keyed by ``keys`` holding the latest row per key, stored as versions."""
+    """A table keyed by ``keys`` holding the latest row per key, stored as changes.
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], order_cols: list[str]):
+    A merge writes only the batch's own latest rows. Reading takes the last whole copy and the changes after it, and keeps
+    each key's latest row; since that is the greatest of all its rows, the order of merges doesn't matter. After
+    ``compact_after`` changes the table is written whole, so no read opens more than that many. The largest version is the newest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order_cols: list[str], compact_after: int = 16):
         self.spark, self.path, self.keys, self.order_cols = spark, path.rstrip("/"), keys, order_cols
-        self._folders = CommittedFolders(spark, self.path, "v=")
+        self.compact_after = compact_after
+        self._whole = CommittedFolders(spark, self.path, "v=")
+        self._changes = CommittedFolders(spark, self.path, "d=")
+
+    def _folders(self, version: int | None = None) -> tuple[dict[int, str], dict[int, str]]:
+        """The last whole copy up to ``version`` and the changes after it."""
+        whole, changes = ({n: f for n, f in x.committed().items() if version is None or n <= version} for x in (self._whole, self._changes))
+        last = max(whole, default=-1)
+        return {n: f for n, f in whole.items() if n == last}, {n: f for n, f in changes.items() if n > last}
 
     def versions(self) -> list[int]:
-        return sorted(self._folders.committed())
+        return sorted({*self._whole.committed(), *self._changes.committed()})
+
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+        """The table as of ``version`` (default: the newest), or None if there is no such version.
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        committed = self._folders.committed()
-        if not committed:
+        ``only``, a table of keys, limits the result to those keys before their latest rows are found.
+        """
+        if version is not None and version not in self.versions():
             return None
-        v = max(committed) if version is None else version
-        return self.spark.read.parquet(committed[v]) if v in committed else None
+        whole, changes = self._folders(version)
+        if not whole and not changes:
+            return None
+        rows = self.spark.read.parquet(*whole.values(), *changes.values())
+        if only is not None:
+            rows = rows.join(only.select(*self.keys).distinct(), self.keys, "left_semi").select(*rows.columns)
+        return latest_per_key(rows, self.keys, self.order_cols) if changes else rows
 
-    def base(self, version: int) -> DataFrame | None:
-        """The newest committed version below ``version``."""
-        vs = [v for v in self.versions() if v < version]
-        return self.read(vs[-1]) if vs else None
+    def base(self, version: int, only: DataFrame | None = None) -> DataFrame | None:
+        """The newest version below ``version``."""
+        below = [v for v in self.versions() if v < version]
+        return self.read(below[-1], only) if below else None
 
     def merge(self, batch: DataFrame, version: int | None = None) -> DataFrame:
-        """Fold ``batch`` into the newest version below ``version`` and write ``version``
-        (default: one past the newest). Returns the new version."""
+        """Write ``batch`` as the changes of ``version`` (default: one past the newest) and return the table as of it."""
         if version is None:
-            existing = self.versions()
-            version = (existing[-1] + 1) if existing else 1
-        base = self.base(version)
-        rows = batch if base is None else base.unionByName(batch.select(*base.columns))
-        return self.spark.read.parquet(self._folders.write(latest_per_key(rows, self.keys, self.order_cols), version))
+            version = max(self.versions(), default=0) + 1
+        self._changes.write(latest_per_key(batch, self.keys, self.order_cols), version)
+        if len(self._folders(version)[1]) >= self.compact_after:
+            self.compact(version)
+        return self.read(version)
+
+    def compact(self, version: int | None = None) -> None:
+        """Write the table as of ``version`` (default: the newest) whole, so that reads start from there."""
+        version = max(self.versions()) if version is None else version
+        self._whole.write(self.read(version), version)
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
-        """Write ``rows`` as ``version`` as they are (no merge)."""
-        return self.spark.read.parquet(self._folders.write(rows, version))
+        """Write ``rows`` whole as ``version``, whatever was there before."""
+        return self.spark.read.parquet(self._whole.write(rows, version))

@@ -67,11 +67,10 @@ def ingest_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def score_ingested_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested passengers scored by the extended recipe's models, saved and loaded back."""
     from shipwright.plans.models import extended_rows, load_age_imputer, load_survival, median_of, with_raw_fare
-    from shipwright.plans.recipes import fitted_extended
+    from shipwright.plans.recipes import fitted_extended_models
     out = work_dir(spark, "score-manifests")
-    run = fitted_extended(spark, data_dir)
-    age = load_age_imputer(f"{run.out_dir}/age_model")
-    survival = load_survival(f"{run.out_dir}/survival_model", run.survival.feature_names)
+    models, names = fitted_extended_models(spark, data_dir)
+    age, survival = load_age_imputer(f"{models}/age_model"), load_survival(f"{models}/survival_model", names)
     current = ingest(read_table(spark, data_dir, "manifest_lines"), f"{out}/passengers", f"{out}/quarantine").current
     given = current.select("PassengerId", F.col("Survived").alias("Survived_given"))
     rows = with_raw_fare(current.drop("file_name", "received_at"), "test")

@@ -112,6 +112,25 @@ def fitted_extended(spark: SparkSession, data_dir: str, settings: ForestSettings
     return _reusable(spark, "extended", data_dir, settings, lambda: run_extended(spark, data_dir, settings=settings))
 
 
+def fitted_extended_models(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> tuple[str, list[str]]:
+    """The folder with the extended recipe's saved models, and the names of the design's columns.
+
+    The models learn from the labeled table alone, which is all that is read if the recipe hasn't run in this session yet.
+    """
+    settings = settings or ForestSettings()
+    key = (spark.sparkContext.applicationId, "extended", data_dir.rstrip("/"), repr(settings), _input_signature(spark, data_dir))
+    run = _RUNS.get(key)
+    if run is not None:
+        return run.out_dir, run.survival.feature_names
+    rows = with_raw_fare(passengers(spark, data_dir, TRAIN), "train")
+    age = fit_age_imputer(rows, settings, strict=False)
+    train, out_dir = checkpointed(extended_rows(rows, age, None)), work_dir(spark, "extended-models")
+    survival = fit_survival(train, extended_design(*extended_levels(train)), settings.extended_grid_length, settings)
+    age.save(f"{out_dir}/age_model")
+    survival.model.write().save(f"{out_dir}/survival_model")
+    return out_dir, survival.feature_names
+
+
 def run_basic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
               settings: ForestSettings | None = None) -> RecipeRun:
     """``basic_recipe`` on the two passenger tables of a folder."""

@@ -10,6 +10,7 @@ micro-batch id, which makes a replayed batch harmless.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,15 +90,14 @@ def submission_scores_stream(stream: DataFrame, outcomes: DataFrame, paths: Stre
         version = batch_id + 1
         rows = batch.select("run_id", "PassengerId", "Survived", "submitted_at")
         below = [v for v in current.versions() if v < version]
-        base = current.read(below[-1]) if below else None
+        old = current.read(below[-1], only=rows) if below else None
         base_counts = counts.read(below[-1]) if below else None
         if below and base_counts is None:
             raise RuntimeError(f"counts of version {below[-1]} are missing")
         current.merge(rows, version=version)
         fresh = latest_per_key(rows, KEYS, ORDER)
         signed = None
-        if base is not None:
-            old = base.join(fresh.select(*KEYS), KEYS, "left_semi")
+        if old is not None:
             fresh = latest_per_key(old.unionByName(fresh), KEYS, ORDER)
             signed = old.withColumn("__sign", F.lit(-1))
         added = fresh.withColumn("__sign", F.lit(1))
@@ -220,18 +220,25 @@ def score_arrivals_stream(stream: DataFrame, age, survival, fare_fill: float, pa
 def stream_score_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Unlabeled passengers scored as they arrive by the basic recipe's models,
     fitted and saved before the stream starts."""
+    paths = StreamPaths(root or work_dir(spark, "stream-score-arrivals"))
+    return score_arrivals_stream(read_stream(spark, data_dir, "passengers_test"), *arrival_models(spark, data_dir, paths), paths).read()
+
+
+def arrival_models(spark: SparkSession, data_dir: str, paths: StreamPaths) -> tuple:
+    """The age and survival models and the fare for gaps: fitted and saved under the job's folder by its first start, and loaded by all."""
     from shipwright.functions.numeric import log1p_fare
     from shipwright.plans.fills import median_of
     from shipwright.plans.models import load_age_imputer, load_survival
     from shipwright.plans.recipes import fitted_basic
-    paths = StreamPaths(root or work_dir(spark, "stream-score-arrivals"))
-    run = fitted_basic(spark, data_dir)
-    age = load_age_imputer(f"{run.out_dir}/age_model")
-    survival = load_survival(f"{run.out_dir}/survival_model", run.survival.feature_names)
-    train = passengers(spark, data_dir, TRAIN).withColumn("Fare", log1p_fare(F.when(~F.isnan("Fare"), F.col("Fare"))))
-    fare_fill = median_of(train, "Fare")
-    return score_arrivals_stream(read_stream(spark, data_dir, "passengers_test"), age, survival, fare_fill,
-                                 paths).read()
+    kept = CommittedFolders(spark, paths.table("models"), "fit=")
+    if not kept.committed():
+        run, folder = fitted_basic(spark, data_dir), f"{paths.table('models')}/{uuid.uuid4().hex[:12]}"
+        run.features.age.save(f"{folder}/age")
+        run.survival.model.write().save(f"{folder}/survival")
+        train = passengers(spark, data_dir, TRAIN).withColumn("Fare", log1p_fare(F.when(~F.isnan("Fare"), F.col("Fare"))))
+        kept.write(spark.createDataFrame([(folder, median_of(train, "Fare"), run.survival.feature_names)], "folder string, fare double, names array<string>"), 0)
+    saved = spark.read.parquet(kept.committed()[0]).first()
+    return load_age_imputer(f"{saved['folder']}/age"), load_survival(f"{saved['folder']}/survival", saved["names"]), saved["fare"]
 
 
 # ---------------------------------------------------------------- manifests
@@ -274,14 +281,25 @@ def ingest_manifests_stream(stream: DataFrame, paths: StreamPaths) -> SnapshotTa
     return current
 
 
+def quarantine_waiting(spark: SparkSession, paths: StreamPaths) -> None:
+    """Quarantine the lines whose file never got a header. For the end of a delivery: call it when no more lines of these files will come."""
+    pending = SnapshotTable(spark, paths.table("pending"), ["file_name", "line_no"], [])
+    versions = pending.versions()
+    if versions:
+        waiting = parse_lines(pending.read().join(SnapshotTable(spark, paths.table("headers"), ["file_name"], []).read(), "file_name", "left_anti"))
+        CommittedFolders(spark, paths.table("quarantine"), "last=").write(
+            waiting.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"), versions[-1])
+
+
 def stream_ingest_manifests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The current passenger table from a stream of manifest lines."""
     paths = StreamPaths(root or work_dir(spark, "stream-ingest-manifests"))
     table = ingest_manifests_stream(read_stream(spark, data_dir, "manifest_lines"), paths)
+    quarantine_waiting(spark, paths)
     return table.read().select(*OUTPUT)
 
 
 def quarantine_of(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Every quarantined line of a manifest stream, from the committed batches."""
-    folders = list(CommittedFolders(spark, paths.table("quarantine"), "batch=").committed().values())
-    return spark.read.parquet(*folders)
+    """Every quarantined line of a manifest stream, from the committed batches and the last look at lines without a header."""
+    folders = [f for prefix in ("batch=", "last=") for f in CommittedFolders(spark, paths.table("quarantine"), prefix).committed().values()]
+    return spark.read.parquet(*folders).dropDuplicates(["file_name", "line_no", "line"])

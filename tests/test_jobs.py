@@ -172,6 +172,23 @@ def test_snapshot_merge_is_order_free_and_idempotent(spark):
     assert ("r", 1, 1, 9) in once
 
 
+def test_stored_table_keeps_small_changes_and_compacts(spark):
+    path = tempfile.mkdtemp(prefix="table-", dir="/tmp")
+    table = SnapshotTable(spark, path, ["id"], ["ts"], compact_after=3)
+    schema, want = "id int, ts int, v string", {}
+    for version in range(1, 8):
+        rows = [(i, version, f"{version}") for i in range(version, 40, version)]
+        want |= {i: v for i, _, v in rows}
+        for _ in range(2):  # a batch that runs again changes nothing
+            now = table.merge(spark.createDataFrame(rows, schema), version)
+        assert {r.id: r.v for r in now.collect()} == want
+        assert {r.id for r in table.read(only=spark.createDataFrame([(6,), (99,)], "id int")).collect()} == {6}
+    folders = sorted(f.split(".")[0] for f in os.listdir(path))
+    assert folders == [f"d={v}" for v in range(1, 8)] + ["v=3", "v=6"]
+    assert table._changes.committed()[7] and spark.read.parquet(table._changes.committed()[7]).count() == 5  # only what changed
+    assert {r.v for r in table.read(2).collect()} == {"1", "2"} and table.base(1) is None and table.read(99) is None
+
+
 def test_group_size_laws(spark, sf_odd):
     g = categories.group_size(spark, sf_odd).toPandas()
     for split, part in g.groupby("Split"):

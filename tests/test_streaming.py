@@ -1,13 +1,16 @@
 """Streaming jobs: any batching and a stop and restart give the batch result."""
 
+import math
+import statistics
 import tempfile
 
 from pyspark.sql import functions as F
 
 from shipwright.operators.metrics import scores_from_counts
-from shipwright.plans import manifests, submissions
+from shipwright.plans import fills, manifests, recipes, submissions
+from shipwright.plans.models import basic_rows
 from shipwright.sources.tables import SCHEMAS, read_table
-from shipwright.streaming import jobs
+from shipwright.streaming import fares, jobs
 
 
 def stage(spark, data_dir, name, parts, root):
@@ -76,3 +79,50 @@ def test_submission_scores_stream_matches_batch(spark, sf_odd):
     got = sorted(map(tuple, scores_from_counts(counts.read(), ["run_id"]).collect()))
     want = sorted(map(tuple, submissions.score_submissions(spark, sf_odd).collect()))
     assert got == want
+
+
+def test_fares_are_filled_with_the_running_median(spark, sf_odd):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    stage(spark, sf_odd, "passengers_test", 4, root)
+    src, paths = f"{root}/src", jobs.StreamPaths(f"{root}/job")
+    seen = []
+    for parts in (["part0"], ["part1", "part2"], ["part3"], ["part1"]):  # restarts, and a batch that comes again
+        for p in parts:
+            rows = spark.read.parquet(f"{root}/stage/{p}")
+            rows.write.parquet(f"{src}/{p}-{len(seen)}")
+            seen += rows.collect()
+        table = fares.fare_fill_stream(source(spark, "passengers_test", src), paths)
+        given = {r.PassengerId: None if r.Fare is None or math.isnan(r.Fare) else r.Fare for r in seen}
+        known = [f for f in given.values() if f is not None]
+        median = statistics.median(known) if known else None
+        found = {r.PassengerId: (r.Fare, r.Filled) for r in table.read().collect()}
+        assert found == {i: (median, True) if f is None else (f, False) for i, f in given.items()}
+    whole = {tuple(r) for r in fills.impute_median_fare(spark, sf_odd).select("PassengerId", "Fare", "Filled").collect()}
+    assert {(i, *f) for i, f in found.items()} == whole
+
+
+def test_lines_without_a_header_end_in_quarantine(spark, sf_odd):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    lines = read_table(spark, sf_odd, "manifest_lines")
+    name = lines.agg(F.min("file_name")).first()[0]
+    lost = lines.filter((F.col("file_name") != name) | (F.col("line_no") > 1))
+    lost.write.parquet(f"{root}/src/a")
+    paths = jobs.StreamPaths(f"{root}/job")
+    jobs.ingest_manifests_stream(source(spark, "manifest_lines", f"{root}/src"), paths)
+    for _ in range(2):
+        jobs.quarantine_waiting(spark, paths)
+    batch = manifests.ingest(lost, f"{root}/passengers", f"{root}/quarantine")
+    found = [(r.file_name, r.line_no, r.reason) for r in jobs.quarantine_of(spark, paths).collect()]
+    assert sorted(found) == sorted((r.file_name, r.line_no, r.reason) for r in batch.quarantine.collect())
+    assert any(f == name for f, _, _ in found)
+
+
+def test_restarted_scoring_loads_its_models(spark, sf_small, monkeypatch):
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+    first = {tuple(r) for r in jobs.stream_score_arrivals(spark, sf_small, paths.root).collect()}
+    monkeypatch.setattr(recipes, "fitted_basic", None)  # a second fit would fail
+    assert {tuple(r) for r in jobs.stream_score_arrivals(spark, sf_small, paths.root).collect()} == first
+    age, survival, fare = jobs.arrival_models(spark, sf_small, paths)
+    given = read_table(spark, sf_small, "passengers_test").dropDuplicates(["PassengerId"]).withColumn("Fare", F.log1p("Fare"))
+    rows = given.withColumn("Survived", F.lit(None).cast("int")).withColumn("Split", F.lit("test"))
+    assert {tuple(r) for r in survival.predict(basic_rows(rows, age, fare)).collect()} == first
