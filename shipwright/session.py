@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "shipwright", driver_memory: str = "8g") -> SparkSession:
-    """A session tuned for this library: AQE on, UTC clock, no web UI.
+    """A session tuned for this library: AQE on, UTC clock, no web UI, and this package importable in Spark's tasks.
 
     On a cluster the launcher normally supplies the session; this helper is for
     local runs, tests and timing.
@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", driver_memory)
+        .config("spark.executorEnv.PYTHONPATH", os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
