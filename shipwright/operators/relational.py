@@ -29,6 +29,14 @@ def update_where(df: DataFrame, column: str, mask: Column, value: Column) -> Dat
     return df.withColumn(column, F.when(mask, value).otherwise(F.col(column)))
 
 
+def one_per_key(other: DataFrame, key: list[str]) -> DataFrame:
+    """``other`` without NULL keys, which match nothing. A repeated key fails the query, as it would repeat rows."""
+    rest = [c for c in other.columns if c not in key]
+    rows = other.dropna(subset=key).groupBy(*key).agg(F.any_value(F.struct(*rest)).alias("__row"), F.count(F.lit(1)).alias("__n"))
+    repeated = F.raise_error(F.concat(F.lit("repeated key: "), F.to_json(F.struct(*key))))
+    return rows.select(*key, F.when(F.col("__n") > 1, repeated).otherwise(F.col("__row")).alias("__row")).select(*key, "__row.*")
+
+
 def attach_columns(df: DataFrame, other: DataFrame, key: list[str] | str) -> DataFrame:
     """Left-join columns computed elsewhere, one row per key in ``other``.
 
@@ -38,15 +46,14 @@ def attach_columns(df: DataFrame, other: DataFrame, key: list[str] | str) -> Dat
     clash = (set(df.columns) & set(other.columns)) - set(key)
     if clash:
         raise ValueError(f"columns already present: {sorted(clash)}")
-    return df.join(other, key, "left")
+    return df.join(one_per_key(other, key), key, "left").select(*df.columns, *[c for c in other.columns if c not in key])
 
 
 def fill_from(df: DataFrame, other: DataFrame, key: list[str] | str, column: str) -> DataFrame:
     """Fill only the missing cells of ``column`` from ``other`` (keyed, one row per key)."""
     key = [key] if isinstance(key, str) else list(key)
     tmp = f"__fill_{column}"
-    right = other.select(*key, F.col(column).alias(tmp))
+    right = one_per_key(other.select(*key, F.col(column).alias(tmp)), key)
     dtype = df.schema[column].dataType
-    out = df.join(right, key, "left")
-    return out.withColumn(column, F.when(is_missing(column, dtype), F.col(tmp)).otherwise(F.col(column))) \
-        .drop(tmp)
+    filled = F.when(is_missing(column, dtype), F.col(tmp)).otherwise(F.col(column)).alias(column)
+    return df.join(right, key, "left").select(*[filled if c == column else F.col(c) for c in df.columns])

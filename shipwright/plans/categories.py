@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shipwright.functions.text import extract_deck, extract_title, has_cabin
 from shipwright.operators.encoders import level_list, one_hot_rows
 from shipwright.operators.ordered import exact_median
+from shipwright.operators.positions import level_codes
 from shipwright.operators.skew import attach_group_count
 from shipwright.plans.common import (DISTINCT_TEST_SQL, DISTINCT_TRAIN_SQL, SPLITS, TABLES,
                                      passengers, union_all)
@@ -109,8 +110,8 @@ def factor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted level lists of Title, Deck, Embarked and Sex, coded from 1."""
     counts = category_values(passengers(spark, data_dir, TRAIN)) \
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    code = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
-    return counts.select("column_name", F.col("value").alias("level"), code.cast("int").alias("code"), "n")
+    return level_codes(counts, "value", "column_name").select(
+        "column_name", F.col("value").alias("level"), F.col("code").cast("int").alias("code"), "n")
 
 
 FACTOR_LEVELS_SQL = f"""
