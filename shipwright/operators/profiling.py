@@ -9,7 +9,7 @@ profiles every column at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,43 +193,26 @@ def describe_values(df: DataFrame, columns: list[str], few: int = 20, extremes:
 
     Columns with at most ``few`` distinct values: one 'value' row each. Others:
     'lowest' and 'highest' rows for the ``extremes`` smallest and largest distinct
-    values, ranked from the extreme inward. Each extreme list is a top-k
-    (per-partition top-k then merge), so a column of billions of distinct values
-    never lands in one task.
+    values, ranked from the extreme inward. Every task keeps only the first few values of each column before they
+    are brought together, so a column of billions of distinct values never lands in one task.
     """
     m = melt(df, columns).filter(~F.col("missing"))
-    counts = m.groupBy("column_name", "text_value", "number_value", "whole_value") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    counts = checkpointed(counts)
-    stats = counts.groupBy("column_name").agg(
-        F.sum("n").alias("known"), F.count(F.lit(1)).alias("distinct")).collect()
-    known = {r["column_name"]: r["known"] for r in stats}
-    many = [r["column_name"] for r in stats if r["distinct"] > few]
-    fewcols = [r["column_name"] for r in stats if r["distinct"] <= few]
-    parts = []
-    if fewcols:
-        parts.append(counts.filter(F.col("column_name").isin(fewcols))
-                     .select("column_name", F.lit("value").alias("kind"),
-                             F.lit(None).cast("int").alias("rank"), "text_value", "number_value", "n"))
-    for c in many:
-        numeric = _is_numeric(df.schema[c].dataType)
-        keys = ["number_value", "whole_value"] if numeric else ["text_value"]
-        sub = counts.filter(F.col("column_name") == F.lit(c))
-        for kind, order in (("lowest", [F.asc(k) for k in keys]), ("highest", [F.desc(k) for k in keys])):
-            top = sub.orderBy(*order).limit(extremes)
-            parts.append(top.select("column_name", F.lit(kind).alias("kind"),
-                                    F.row_number().over(
-                                        Window.partitionBy("column_name").orderBy(*order)).alias("rank"),
-                                    "text_value", "number_value", "n"))
-    if not parts:
-        return df.sparkSession.createDataFrame(
-            [], "column_name string, kind string, rank int, text_value string, "
-                "number_value double, n bigint, share double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    known_map = F.create_map(*[x for c, k in known.items() for x in (F.lit(c), F.lit(int(k)))])
-    return out.withColumn("share", F.col("n") / known_map[F.col("column_name")])
+    keys = ["number_value", "whole_value", "text_value"]
+    counts = checkpointed(m.groupBy("column_name", *keys).agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.groupBy("column_name").agg(F.sum("n").alias("known"), F.count(F.lit(1)).alias("distinct"))
+
+    def first(order, most: int) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("column_name").orderBy(*[order(k) for k in keys]))
+        return counts.withColumn("rank", rank).filter(F.col("rank") <= most).join(totals, "column_name")
+
+    def listed(rows: DataFrame, kind: str, rank: Column) -> DataFrame:
+        return rows.select("column_name", F.lit(kind).alias("kind"), rank.alias("rank"), "text_value", "number_value", "n",
+                           (F.col("n") / F.col("known")).alias("share"))
+
+    low, many = first(F.asc, max(few, extremes)), F.col("distinct") > few
+    return listed(low.filter(~many), "value", F.lit(None).cast("int")).union(
+        listed(low.filter(many & (F.col("rank") <= extremes)), "lowest", F.col("rank"))).union(
+        listed(first(F.desc, extremes).filter(many), "highest", F.col("rank")))
 
 
 def histogram(df: DataFrame, measures: dict, bins: int = 20) -> DataFrame:
