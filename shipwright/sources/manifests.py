@@ -27,6 +27,9 @@ FIELD = rf',({_FIELD})'
 QUOTED = r'^"((?:[^"]++|"")*+)"$'
 INTEGER = r'^[+-]?[0-9]+$'
 DECIMAL = r'^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$'
+#: Texts that count as whole numbers and as numbers when a column's type is judged by its text.
+WHOLE = r'^[+-]?[0-9]+\z'
+NUMBER = r'^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z'
 
 INTEGER_COLUMNS = ["PassengerId", "Survived", "Pclass", "SibSp", "Parch"]
 DECIMAL_COLUMNS = ["Age", "Fare"]
@@ -61,6 +64,15 @@ def headers(lines: DataFrame) -> DataFrame:
         .dropDuplicates(["file_name"])
 
 
+def field_lists(lines_with_header: DataFrame) -> DataFrame:
+    """(file_name, fields): the values of each data line that has as many fields as its header."""
+    text = clean_line(F.col("line"), F.col("line_no"))
+    df = lines_with_header.select("file_name", "header", text.alias("__text")).filter(
+        (F.col("__text") != "") & F.concat(F.lit(","), F.col("__text")).rlike(WELL_FORMED))
+    fields = F.transform(split_fields(F.col("__text")), field_value)
+    return df.select("file_name", "header", fields.alias("fields")).filter("size(fields) = size(header)").select("file_name", "fields")
+
+
 def parse_data_lines(lines_with_header: DataFrame) -> DataFrame:
     """Parse data lines that carry their file's ``header`` array.
 
