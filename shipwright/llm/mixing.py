@@ -116,7 +116,8 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     """
     made = ["size", "source_size", "target", "taken"]
     keep = [c for c in docs.columns if c not in {*made, text}]
-    sized = stored(docs.select(*keep, words_of(F.col(text)).alias("size")), "mix-sizes")
+    held = {c: c if c in (source, key) else f"__keep_{c}" for c in keep}
+    sized = stored(docs.select(*[F.col(c).alias(to) for c, to in held.items()], words_of(F.col(text)).alias("size")), "mix-sizes")
     targets = source_targets(sized, source, "size", list(weights), max_repeats)
     block = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.floor(F.col("target") / MIN_SLOTS))).cast("long")
     # Sources are told apart by a number from here on, so null is a source like any other.
@@ -141,7 +142,7 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
         "__from", F.col("block") * F.col("block_words"))
     words = spans.join(taken, ["source_no", "block"]).groupBy("__row").agg(F.sum(shared * F.col("times")).alias("taken"))
     return shuffled.join(words, "__row", "left").select(
-        *keep, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        *[F.col(to).alias(c) for c, to in held.items()], "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def apply_mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",

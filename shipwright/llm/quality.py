@@ -139,7 +139,7 @@ def judged(docs: DataFrame, text: str = "text", language: str = "lang", source:
     made = [*COUNTS, "base_failed", "distance", "kept"]
     keep = [c for c in (docs.columns if keep is None else keep) if c not in made]
     measured = docs.withColumn("__counts", counts(F.col(text))).select(
-        *keep, F.col(language).alias("__lang"), F.col(source).alias("__source"), "__counts.*")
+        *[F.col(c).alias(f"__keep_{c}") for c in keep], F.col(language).alias("__lang"), F.col(source).alias("__source"), "__counts.*")
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED)
     measured = stored(measured.withColumn("base_failed", failed).withColumn("__vector", _vector()), "quality")
 
@@ -170,4 +170,5 @@ def judged(docs: DataFrame, text: str = "text", language: str = "lang", source:
     distance = sum(off[i] * off[j] * F.col("inverse")[i * d + j] for i in range(d) for j in range(d))
     return null_safe(measured, shapes, ["__lang", "__source"]).withColumn(
         "distance", F.when(~F.col("base_failed"), distance)).withColumn(
-        "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).select(*keep, *made)
+        "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).select(
+        *[F.col(f"__keep_{c}").alias(c) for c in keep], *made)

@@ -160,7 +160,8 @@ def scan(docs: DataFrame, text: str = "text", keep: list[str] | None = None, rec
         as_rows = lambda found, kind: pa.array([[dict(zip(kind.names, x)) for x in row] for row in found], pa.list_(kind))
         return pa.StructArray.from_arrays([as_rows(base, span), as_rows(tokens, token)], ["base", "tokens"])
 
-    looked = stored(docs.withColumn("__look", look(text)).select(*keep, "__look.*"), "findings")
+    looked = stored(docs.withColumn("__look", look(text)).select(
+        *[F.col(c).alias(f"__keep_{c}") for c in keep], "__look.*"), "findings")
     model = fitted(looked.select(F.explode("tokens").alias("t")).select("t.secret", "t.around"))
     if model is None:
         found = looked.withColumn("learned", F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)"))
@@ -182,7 +183,7 @@ def scan(docs: DataFrame, text: str = "text", keep: list[str] | None = None, rec
             t["tokens"]["start"].alias("start"), F.lit(3).alias("kind"), t["tokens"]["end"].alias("end"))))
     named = F.transform(F.array_sort(F.concat("base", "learned")), lambda s: F.struct(
         F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return found.select(*keep, named.alias("secrets"))
+    return found.select(*[F.col(f"__keep_{c}").alias(c) for c in keep], named.alias("secrets"))
 
 
 def threshold(counts: dict[int, int], recall: float) -> float:
