@@ -79,18 +79,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stored.select(*SCHEMAS[name].names)
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 1 << 30) -> DataFrame:
     """Read one of the known tables as a file stream under its declared schema.
 
     A table stored as a folder streams its Parquet files; a table stored as one
     file streams that file (its folder is watched, filtered to the file's name).
-    New files become new micro-batches, ``files_per_batch`` at a time.
+    A micro-batch takes the new files up to ``batch_bytes``, however many they are:
+    what every batch costs besides its rows is then paid once for much input.
     """
-    return stream_path(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
+    return stream_path(spark, table_path(data_dir, name), SCHEMAS[name], batch_bytes)
 
 
-def stream_path(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def stream_path(spark: SparkSession, path: str, schema: T.StructType, batch_bytes: int = 1 << 30) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     jvm = spark.sparkContext._jvm
     hp = jvm.org.apache.hadoop.fs.Path(path)
     fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

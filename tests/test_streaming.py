@@ -4,10 +4,13 @@ import math
 import statistics
 import tempfile
 
+import pytest
+from conftest import assert_same
 from pyspark.sql import functions as F
 
+from shipwright.operators.merge import SnapshotTable
 from shipwright.operators.metrics import scores_from_counts
-from shipwright.plans import fills, manifests, recipes, submissions
+from shipwright.plans import categories, fills, manifests, profiles, recipes, submissions
 from shipwright.plans.models import basic_rows
 from shipwright.sources.tables import SCHEMAS, read_table
 from shipwright.streaming import fares, jobs
@@ -53,12 +56,21 @@ def test_manifest_stream_matches_batch(spark, sf_odd):
 
 
 def test_title_census_stream_matches_batch(spark, sf_odd):
-    from conftest import assert_same
-    from shipwright.plans.categories import STREAM_TITLE_CENSUS_SQL
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     stage(spark, sf_odd, "passengers_train", 3, root)
     table = jobs.title_census_stream(source(spark, "passengers_train", f"{root}/stage"), jobs.StreamPaths(f"{root}/job"))
-    assert_same(table.read(), sf_odd, STREAM_TITLE_CENSUS_SQL)
+    assert_same(table.read(), sf_odd, categories.STREAM_TITLE_CENSUS_SQL)
+
+
+@pytest.mark.parametrize("job, name, table, oracle", [
+    (fares.stream_fare_fill, "passengers_test", "filled", fills.IMPUTE_MEDIAN_FARE_SQL),
+])
+def test_many_small_files_make_one_batch(spark, sf_odd, job, name, table, oracle):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    read_table(spark, sf_odd, name).repartition(6).write.parquet(f"{root}/data/{name}.parquet")
+    found = job(spark, f"{root}/data", f"{root}/job")
+    assert SnapshotTable(spark, f"{root}/job/{table}", [], []).versions() == [1]
+    assert_same(found, sf_odd, oracle)
 
 
 def test_submission_scores_stream_matches_batch(spark, sf_odd):
