@@ -103,7 +103,8 @@ class SnapshotTable:
             return None
         rows = self.spark.read.parquet(*whole.values(), *changes.values())
         if only is not None:
-            rows = rows.join(only.select(*self.keys).distinct(), self.keys, "left_semi").select(*rows.columns)
+            wanted = only.select(*[F.col(k).alias(f"__{k}") for k in self.keys]).distinct()
+            rows = rows.join(wanted, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in self.keys], "left_semi")
         return latest_per_key(rows, self.keys, self.order_cols) if changes else rows
 
     def base(self, version: int, only: DataFrame | None = None) -> DataFrame | None:

@@ -14,14 +14,7 @@ from shipwright.operators.merge import SnapshotTable
 from shipwright.operators.ordered import log_buckets
 from shipwright.session import work_dir
 from shipwright.sources.tables import TEST, read_stream
-from shipwright.streaming.jobs import StreamPaths, run_available
-
-
-def _counted_up(table: SnapshotTable, added: DataFrame, version: int) -> DataFrame:
-    """Add the counts ``n`` of ``added`` to the table's as of the version before."""
-    before = table.base(version, only=added)
-    rows = added if before is None else added.unionByName(before.select(*added.columns))
-    return table.merge(rows.groupBy(*table.keys).agg(F.sum("n").alias("n")), version)
+from shipwright.streaming.jobs import StreamPaths, counted_up, run_available
 
 
 def _value_at(buckets: DataFrame, fares: DataFrame, rank: int) -> float:
@@ -57,8 +50,8 @@ def fare_fill_stream(stream: DataFrame, paths: StreamPaths) -> SnapshotTable:
         seen = filled.base(version, only=rows)
         fresh = (rows if seen is None else rows.join(seen, "PassengerId", "left_anti")).persist()
         counted = fresh.filter("Fare IS NOT NULL").groupBy(log_buckets(F.col("Fare")).alias("bucket"), "Fare").agg(F.count(F.lit(1)).alias("n"))
-        all_fares = _counted_up(fares, counted, version)
-        median = running_median(_counted_up(buckets, counted.groupBy("bucket").agg(F.sum("n").alias("n")), version), all_fares)
+        all_fares = counted_up(fares, counted, version)
+        median = running_median(counted_up(buckets, counted.groupBy("bucket").agg(F.sum("n").alias("n")), version), all_fares)
         missing = gaps.merge(fresh.filter("Fare IS NULL").select("PassengerId"), version)
         fills = missing.select("PassengerId", F.lit(median).cast("double").alias("Fare"), F.lit(True).alias("Filled"))
         known = fresh.filter("Fare IS NOT NULL").select("PassengerId", "Fare", F.lit(False).alias("Filled"))

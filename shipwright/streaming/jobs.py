@@ -2,10 +2,10 @@
 
 Every job reads its source as a file stream, keeps progress in a checkpoint
 folder and writes into stored tables, so a stop and restart neither loses nor
-doubles anything. Stateful counting uses Structured Streaming's own state
-(``dropDuplicates`` on the passenger id, streaming aggregations); merges into
-keyed tables run in ``foreachBatch`` and write one table version per
-micro-batch id, which makes a replayed batch harmless.
+doubles anything. Merges into keyed tables run in ``foreachBatch`` and write one
+table version per micro-batch id, which makes a replayed batch harmless. Counts
+of passengers keep the ids seen so far in such a table too: executors needn't
+hold them in memory, however many there are.
 """
 
 from __future__ import annotations
@@ -40,9 +40,9 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-def run_available(stream: DataFrame, paths: StreamPaths, batch_fn=None, output_mode: str = "append") -> None:
+def run_available(stream: DataFrame, paths: StreamPaths, batch_fn) -> None:
     """Process everything currently available, then stop (restartable)."""
-    writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).outputMode(output_mode)
+    writer = stream.writeStream.option("checkpointLocation", paths.checkpoint)
     q = writer.foreachBatch(batch_fn).trigger(availableNow=True).start()
     q.awaitTermination()
 
@@ -126,27 +126,57 @@ def stream_submission_scores(spark: SparkSession, data_dir: str, root: str | Non
 
 # ---------------------------------------------------------------- passenger counts
 
-def missing_counts_stream(stream: DataFrame, paths: StreamPaths) -> SnapshotTable:
-    """Running distinct passengers and missing cells per column.
+def newcomers(batch: DataFrame, seen: SnapshotTable, version: int) -> DataFrame:
+    """One row for each passenger that no earlier batch has brought; ``seen`` keeps their ids. The caller unpersists the rows."""
+    rows, earlier = batch.dropDuplicates(["PassengerId"]), seen.base(version)
+    if earlier is not None:
+        rows = rows.join(earlier.toDF("__seen"), F.col("PassengerId").eqNullSafe(F.col("__seen")), "left_anti")
+    rows = rows.persist()
+    seen.merge(rows.select("PassengerId"), version)
+    return rows
+
+
+def counted_up(table: SnapshotTable, added: DataFrame, version: int) -> DataFrame:
+    """Add the counts of ``added`` to the table's as of the version before; the table is ordered by its count, which only grows."""
+    count, = table.order_cols
+    before = table.base(version, only=added)
+    rows = added if before is None else added.unionByName(before.select(*added.columns))
+    return table.merge(rows.groupBy(*table.keys).agg(F.sum(count).alias(count)), version)
+
+
+def passenger_counts_stream(stream: DataFrame, paths: StreamPaths, name: str, key: str, count: str) -> SnapshotTable:
+    """Keep the table ``name`` of distinct passengers per value of ``key``, in the column ``count``."""
+    seen = SnapshotTable(stream.sparkSession, paths.table("seen"), ["PassengerId"], [])
+    table = SnapshotTable(stream.sparkSession, paths.table(name), [key], [count])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        fresh = newcomers(batch, seen, batch_id + 1)
+        counted_up(table, fresh.groupBy(key).agg(F.count(F.lit(1)).alias(count)), batch_id + 1)
+        fresh.unpersist()
+
+    run_available(stream.select("PassengerId", key), paths, merge)
+    return table
 
-    Repeats are dropped by the stream's own de-duplication state on PassengerId;
-    the counts are a streaming global aggregate.
-    """
-    cols = [f for f in stream.schema.fields]
-    aggs = [F.count(F.lit(1)).alias("__passengers")] + [
-        F.count_if(is_missing(f.name, f.dataType)).alias(f.name) for f in cols]
-    counts = stream.dropDuplicates(["PassengerId"]).agg(*aggs)
-    table = SnapshotTable(stream.sparkSession, paths.table("missing_counts"), ["column_name"], [])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        items = [F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("long").alias("missing"))
-                 for f in cols]
-        rows = batch.select(F.col("__passengers").cast("long").alias("passengers"),
-                            F.explode(F.array(*items)).alias("m")) \
-            .select("m.column_name", "passengers", "m.missing")
-        table.replace(rows, batch_id + 1)
+def missing_counts_stream(stream: DataFrame, paths: StreamPaths) -> SnapshotTable:
+    """Running distinct passengers and missing cells per column."""
+    cols = stream.schema.fields
+    missing = F.struct(*[is_missing(f.name, f.dataType).alias(f.name) for f in cols]).alias("missing")
+    seen = SnapshotTable(stream.sparkSession, paths.table("seen"), ["PassengerId"], [])
+    table = SnapshotTable(stream.sparkSession, paths.table("missing_counts"), ["column_name"], [])
 
-    run_available(counts, paths, write, output_mode="complete")
+    def count(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        fresh, before = newcomers(batch, seen, version), table.base(version)
+        counts = fresh.agg(F.count(F.lit(1)).alias("passengers"), *[F.count_if(F.col("missing")[f.name]).alias(f.name) for f in cols])
+        items = [F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("missing")) for f in cols]
+        rows = counts.select("passengers", F.explode(F.array(*items)).alias("m")).select("m.column_name", "passengers", "m.missing")
+        if before is not None:
+            rows = rows.unionByName(before).groupBy("column_name").agg(*[F.sum(c).alias(c) for c in ("passengers", "missing")])
+        table.replace(rows, version)
+        fresh.unpersist()
+
+    run_available(stream.select("PassengerId", missing), paths, count)
     return table
 
 
@@ -157,17 +187,9 @@ def stream_missing_counts(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def group_size_stream(stream: DataFrame, paths: StreamPaths) -> SnapshotTable:
-    """Ticket group sizes from a passenger stream: de-duplicated on PassengerId, then
-    a streaming count per ticket (combined map-side, so a hot ticket is cheap);
-    updated tickets are merged into a table keyed by Ticket (sizes only grow)."""
-    sizes = stream.dropDuplicates(["PassengerId"]).groupBy("Ticket").agg(F.count(F.lit(1)).alias("GroupSize"))
-    table = SnapshotTable(stream.sparkSession, paths.table("group_sizes"), ["Ticket"], ["GroupSize"])
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select("Ticket", F.col("GroupSize").cast("long").alias("GroupSize")), version=batch_id + 1)
-
-    run_available(sizes, paths, merge, output_mode="update")
-    return table
+    """Ticket group sizes from a passenger stream: distinct passengers per ticket
+    (combined map-side, so a hot ticket is cheap)."""
+    return passenger_counts_stream(stream, paths, "group_sizes", "Ticket", "GroupSize")
 
 
 def stream_group_size(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -177,19 +199,10 @@ def stream_group_size(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def title_census_stream(stream: DataFrame, paths: StreamPaths) -> SnapshotTable:
-    """Passengers per extracted title while labeled passengers arrive: repeats
-    dropped by the stream's state on PassengerId, counts kept by a streaming
-    aggregate and merged into a table keyed by Title (counts only grow)."""
+    """Distinct passengers per extracted title while labeled passengers arrive."""
     from shipwright.functions.text import extract_title
-    counts = stream.dropDuplicates(["PassengerId"]).groupBy(extract_title("Name").alias("Title")) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    table = SnapshotTable(stream.sparkSession, paths.table("title_counts"), ["Title"], ["n"])
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select("Title", F.col("n").cast("long").alias("n")), version=batch_id + 1)
-
-    run_available(counts, paths, merge, output_mode="update")
-    return table
+    titles = stream.select("PassengerId", extract_title("Name").alias("Title"))
+    return passenger_counts_stream(titles, paths, "title_counts", "Title", "n")
 
 
 def stream_title_census(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -64,6 +64,8 @@ def test_title_census_stream_matches_batch(spark, sf_odd):
 
 @pytest.mark.parametrize("job, name, table, oracle", [
     (fares.stream_fare_fill, "passengers_test", "filled", fills.IMPUTE_MEDIAN_FARE_SQL),
+    (jobs.stream_group_size, "passengers_train", "group_sizes",
+     "SELECT Ticket, count(DISTINCT PassengerId) AS GroupSize FROM passengers_train GROUP BY Ticket"),
 ])
 def test_many_small_files_make_one_batch(spark, sf_odd, job, name, table, oracle):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
@@ -73,6 +75,19 @@ def test_many_small_files_make_one_batch(spark, sf_odd, job, name, table, oracle
     assert_same(found, sf_odd, oracle)
 
 
+def test_passengers_of_earlier_batches_count_once(spark, sf_odd):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    rows, src = read_table(spark, sf_odd, "passengers_train"), f"{root}/src"
+    streams = {f: jobs.StreamPaths(f"{root}/{f.__name__}") for f in (jobs.group_size_stream, jobs.missing_counts_stream)}
+    found = []
+    for part in ("PassengerId % 2 = 0", "true"):  # the second time, half of the passengers come again
+        rows.filter(part).write.parquet(f"{src}/{len(found)}")
+        found.append([f(source(spark, "passengers_train", src), paths).read() for f, paths in streams.items()])
+    sizes, missing = found[-1]
+    assert_same(sizes, sf_odd, "SELECT Ticket, count(DISTINCT PassengerId) AS GroupSize FROM passengers_train GROUP BY Ticket")
+    assert {r.passengers for r in missing.collect()} == {rows.select("PassengerId").distinct().count()}
+
+
 def test_submission_scores_stream_matches_batch(spark, sf_odd):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     stage(spark, sf_odd, "submission_runs", 4, root)
