@@ -66,6 +66,7 @@ def test_title_census_stream_matches_batch(spark, sf_odd):
     (fares.stream_fare_fill, "passengers_test", "filled", fills.IMPUTE_MEDIAN_FARE_SQL),
     (jobs.stream_group_size, "passengers_train", "group_sizes",
      "SELECT Ticket, count(DISTINCT PassengerId) AS GroupSize FROM passengers_train GROUP BY Ticket"),
+    (jobs.stream_title_census, "passengers_train", "title_counts", categories.STREAM_TITLE_CENSUS_SQL),
 ])
 def test_many_small_files_make_one_batch(spark, sf_odd, job, name, table, oracle):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
