@@ -67,6 +67,8 @@ def test_title_census_stream_matches_batch(spark, sf_odd):
     (jobs.stream_group_size, "passengers_train", "group_sizes",
      "SELECT Ticket, count(DISTINCT PassengerId) AS GroupSize FROM passengers_train GROUP BY Ticket"),
     (jobs.stream_title_census, "passengers_train", "title_counts", categories.STREAM_TITLE_CENSUS_SQL),
+    (jobs.stream_missing_counts, "passengers_train", "missing_counts",
+     f"SELECT column_name, rows AS passengers, missing FROM ({profiles.MISSING_COUNT_SQL}) WHERE source_table = 'passengers_train'"),
 ])
 def test_many_small_files_make_one_batch(spark, sf_odd, job, name, table, oracle):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
