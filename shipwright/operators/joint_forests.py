@@ -9,8 +9,8 @@ Trees differ from separately fitted forests in their random draws only: each tre
 and each node tries as many random features as its candidate says. Labels of 0 and 1 are classes: the least
 squared error picks the same cuts as Gini impurity does.
 
-Rows travel in blocks. One block is read by several tasks, each growing some of the trees; of many blocks, each task reads its own, and
-the sums of a node are added up by tree.
+Rows travel in blocks, a few to a partition. A partition is read by several tasks, each growing some of the trees: a task holds one block's
+working arrays at a time, and adds up the sums of its trees over its blocks. Only what is left to add, between partitions, is shuffled.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ from shipwright.operators.metrics import scores_from_counts
 from shipwright.session import checkpointed
 
 #: Distinct rows of a block, at most about.
-BLOCK_ROWS = 500_000
+BLOCK_ROWS = 100_000
+#: Blocks of a partition, at most.
+TASK_BLOCKS = 8
 #: Rows that bins are fitted on, at most. Every row is binned.
 SAMPLE = 20_000
 
@@ -181,19 +183,26 @@ def binned(data: DataFrame, features: list[str], label: str, key: str, fold: str
                          "counts": [flat("counts", np.int64)]}, schema=pa.schema([("block", pa.int64())] + [(c, pa.binary()) for c in ("codes", "labels", "counts")]))
 
     rows = rows.withColumn("order", F.xxhash64("codes", "label")).withColumn("block", F.pmod("order", F.lit(blocks)))
-    return checkpointed(rows.groupBy("block").applyInArrow(packed, "block long, codes binary, labels binary, counts binary")), [len(s) + 1 for s in splits]
+    packed_rows = rows.groupBy("block").applyInArrow(packed, "block long, codes binary, labels binary, counts binary")
+    parts = -(-blocks // TASK_BLOCKS)
+    return checkpointed(packed_rows.repartitionById(parts, F.pmod("block", F.lit(parts)).cast("int"))), [len(s) + 1 for s in splits]
 
 
-def _spread_out(blocks: DataFrame, count: int) -> tuple[DataFrame, int]:
+def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The blocks of a task, each made when its turn comes."""
+    return (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
+
+
+def _spread_out(blocks: DataFrame) -> tuple[DataFrame, int]:
     """The blocks, each once for every ``share`` of the work that keeps all cores busy; and the number of shares."""
-    shares = max(1, -(-2 * blocks.sparkSession.sparkContext.defaultParallelism // count))
+    shares = max(4, -(-2 * blocks.sparkSession.sparkContext.defaultParallelism // blocks.rdd.getNumPartitions()))
     return reduce(DataFrame.union, [blocks.withColumn("share", F.lit(i)) for i in range(shares)]), shares
 
 
 def grow_forests(blocks: DataFrame, widths: list[int], candidates: list[int], growth: Growth) -> dict[tuple[int, int, int], Tree]:
     """The trees by (candidate, fold, number), each grown without its fold."""
-    count = blocks.count()
-    work, shares = _spread_out(blocks, count)
+    alone = blocks.rdd.getNumPartitions() == 1
+    work, shares = _spread_out(blocks)
     trees = {(c, f, t): Tree(0.0) for t in range(growth.num_trees) for f in range(growth.folds) for c in candidates}
     names = list(trees)
     kinds = {"tree": "int", "node": "int", "column": "int", "cut": "int", "left": "double", "right": "double", "left_open": "boolean", "right_open": "boolean"}
@@ -212,8 +221,9 @@ def grow_forests(blocks: DataFrame, widths: list[int], candidates: list[int], gr
             break
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (b for batch in batches for b in batch.to_pylist()):
-                rows, last, held, found = Rows(block, widths), (None, None), None, []
+            sums: dict[int, np.ndarray] = {}
+            for block in one_by_one(batches):
+                rows, last, held = Rows(block, widths), (None, None), None
                 for number, name in enumerate(names):
                     c, fold, t = name
                     if name not in growing or (t * growth.folds + fold) * shares // (growth.num_trees * growth.folds) != block["share"]:
@@ -226,12 +236,12 @@ def grow_forests(blocks: DataFrame, widths: list[int], candidates: list[int], gr
                     number_of[tree.open] = np.arange(len(tree.open))
                     if level or held is None:  # whole trees hold the same for all candidates
                         held = sample.spread(number_of[tree.places(sample.codes)], len(tree.open))
-                    if count == 1:
-                        found.append((number, best_cuts(held, widths, c, growth, [growth.seed, level, *name])))
-                    else:
-                        yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([held.tobytes()])], ["tree", "spread"])
-                if found:
-                    yield rows_of(found)
+                    sums[number] = sums[number] + held if number in sums else held
+            if alone and sums:
+                yield rows_of([(n, best_cuts(held, widths, names[n][0], growth, [growth.seed, level, *names[n]])) for n, held in sums.items()])
+            elif not alone:
+                for number, held in sums.items():
+                    yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([held.tobytes()])], ["tree", "spread"])
 
         def merged(keys: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = 0.0
@@ -241,7 +251,7 @@ def grow_forests(blocks: DataFrame, widths: list[int], candidates: list[int], gr
             number = keys[0].as_py()
             yield rows_of([(number, best_cuts(total, widths, names[number][0], growth, [growth.seed, level, *names[number]]))])
 
-        if count == 1:
+        if alone:
             cuts = work.mapInArrow(summed, cut_type)
         else:
             cuts = work.mapInArrow(summed, "tree int, spread binary").groupBy("tree").applyInArrow(merged, cut_type)
@@ -262,12 +272,12 @@ def cross_validate_forests(data: DataFrame, features: list[str], label: str, key
     """
     blocks, widths = binned(data, features, label, key, fold, growth)
     trees = grow_forests(blocks, widths, candidates, growth)
-    work, shares = _spread_out(blocks, blocks.count())
+    work, shares = _spread_out(blocks)
     middle = data.agg(F.avg(label)).first()[0] or 0.0
     sums = ["n", "ok", "y1", "y0", "p1", "p0"] if classify else ["n", "e", "ee", "y", "p", "yy", "pp", "yp"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (b for batch in batches for b in batch.to_pylist()):
+        for block in one_by_one(batches):
             rows, out = Rows(block, widths), []
             for number, (c, f) in enumerate((c, f) for c in candidates for f in range(growth.folds)):
                 held = np.flatnonzero(rows.counts[:, f])

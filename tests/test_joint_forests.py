@@ -51,6 +51,16 @@ def test_results_repeat_and_do_not_depend_on_blocks(data, monkeypatch):
     assert np.mean([r["accuracy"] for r in blocks]) == pytest.approx(np.mean([r["accuracy"] for r in once]), abs=.01)
 
 
+def test_many_blocks_need_few_shuffled_sums(data, monkeypatch):
+    growth = Growth(5, 4, 3, 1)
+    monkeypatch.setattr(joint_forests, "BLOCK_ROWS", 600)
+    blocks, _ = joint_forests.binned(data, NAMES, "class", "id", "fold", growth)
+    assert blocks.count() >= 8 and blocks.rdd.getNumPartitions() <= 2  # a partition's blocks are added up before the shuffle
+    few = cross_validate_forests(data, NAMES, "class", "id", [2, 5], growth, True)
+    monkeypatch.setattr(joint_forests, "TASK_BLOCKS", 1)
+    assert few == cross_validate_forests(data, NAMES, "class", "id", [2, 5], growth, True)
+
+
 def test_trees_keep_to_the_settings(data):
     growth = Growth(5, 3, 4, 1, min_node_rows=300, bins=4, row_share=.5)
     blocks, widths = joint_forests.binned(data, NAMES, "value", "id", "fold", growth)
