@@ -17,6 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipwright.functions.text import extract_deck, extract_title
 from shipwright.operators.folds import assign_folds
 from shipwright.operators.forest import stable_layout, unscaled_importance
 from shipwright.operators.metrics import classification_metrics, regression_metrics
@@ -279,8 +280,9 @@ def design_matrix_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extended recipe's design columns in long form, from feature rows with ages as given."""
     train, test = _inputs(spark, data_dir)
     f = extended_features(train, test, ForestSettings(), impute_age=False)
-    titles, decks = extended_levels(f.train)
-    design = extended_design(titles, decks)
+    # Levels need two columns of the table as it is, repeats included, and none of the joined features.
+    design = extended_design(*extended_levels(read_table(spark, data_dir, TRAIN).select(
+        extract_title("Name").alias("Title"), extract_deck("Cabin").alias("Deck"))))
     rows = f.train.unionByName(f.test)
     items = [F.struct(F.lit(name).alias("feature"), F.expr(sql).cast("double").alias("value"))
              for name, sql in design]

@@ -137,3 +137,11 @@ def test_strict_age_model_names_missing_predictor(spark):
     age = fit_age_imputer(df, ForestSettings(folds=3, num_trees=5, max_depth=3), strict=True)
     with pytest.raises(Exception, match="Fare"):
         age.fill(df).collect()
+
+
+def test_design_levels_come_from_the_table_alone(spark, sf_small, monkeypatch):
+    plans, levels = [], recipes.extended_levels
+    monkeypatch.setattr(recipes, "extended_levels", lambda rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or levels(rows))
+    names = {r.feature for r in recipes.design_matrix_extended(spark, sf_small).select("feature").distinct().collect()}
+    assert {"Sex1", "TitleMr", "DeckU"} <= names
+    assert len(plans) == 1 and "Join" not in plans[0] and "Aggregate" not in plans[0]
