@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shipwright.llm import mixing, near_duplicates, pii, quality, trie_bpe
 from shipwright.llm.jobs import surrogate_key, vocabulary
-from shipwright.llm.tables import stored, table
+from shipwright.llm.tables import table
+from shipwright.session import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

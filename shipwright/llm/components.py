@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from shipwright.session import stored
 
-from shipwright.llm.tables import stored
 
 
 def components(edges: DataFrame) -> DataFrame:

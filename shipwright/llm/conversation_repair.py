@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType
 
-from shipwright.llm.tables import null_safe, stored
+from shipwright.llm.tables import null_safe
+from shipwright.session import stored
 
 DELETE, INSERT, RELABEL, BROKEN_OFF = 3, 2, 2, 1
 #: States of the repaired part: empty, or its last turn's role. From each, the roles that may follow, by initial.

@@ -23,8 +23,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from shipwright.session import stored
 
-from shipwright.llm.tables import stored
 
 #: Places of a sketch per distinct term, at least. More places make bounds tighter.
 PLACES = 8

@@ -23,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipwright.llm.tables import null_safe, stored, words_of
+from shipwright.llm.tables import null_safe, words_of
+from shipwright.session import stored
 
 GOLDEN = 0.6180339887498949
 #: Words in a block: no more than this, and few enough that a source's target has at least MIN_SLOTS blocks.

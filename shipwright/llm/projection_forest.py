@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwright.llm.components import components
-from shipwright.llm.tables import stored
 from shipwright.llm.vector_search import usable
+from shipwright.session import stored
 
 SIMILAR = 0.9
 #: Vectors that cuts are fitted on, at most; vectors that a leaf should hold; and those that one task compares, at most.

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwright.session import work_dir
-
 #: White space that separates words; all other characters, control and wide spaces included, belong to words.
 WORD_SPACE = " \t\n\x0b\x0c\r"
 
@@ -15,17 +13,6 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once into a fresh shared folder and read it back.
-
-    Cuts lineage as a checkpoint does, but compressed, with columns that can be
-    pruned and a size that the optimizer knows when it picks a join.
-    """
-    path = f"{work_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` with null equal to null; the result has each key once."""
     other = right.select(*[F.col(k).alias(f"__{k}") for k in keys], *[c for c in right.columns if c not in keys])

@@ -21,8 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from shipwright.session import stored
 
-from shipwright.llm.tables import stored
 
 #: Vectors per shard, edges per vector, and vectors that a search keeps in view when building and when answering.
 SHARD_ROWS, DEGREE, BEAM, WIDE_BEAM = 8192, 32, 64, 160

@@ -25,8 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipwright.llm.tables import stored
-from shipwright.session import work_dir
+from shipwright.session import stored, work_dir
 
 GZIP, WARC = b"\x1f\x8b\x08", b"WARC/1."
 #: Payloads under this many bytes are always written out.

@@ -7,9 +7,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
 from shipwright.operators import joint_forests
-from shipwright.operators.joint_forests import Growth, best_cuts, cross_validate_forests, grow_forests
+from shipwright.operators.joint_forests import Growth, best_cuts, cross_validate_forests, grow_forests, weighted
 from shipwright.operators.metrics import classification_metrics, regression_metrics
 from shipwright.operators.tuning import cross_validate
+from shipwright.plans.models import ForestSettings, training_rows
 
 NAMES = ["a", "b", "flag", "same", "noise"]
 
@@ -93,3 +94,17 @@ def test_squared_correlation_of_large_values(spark):
     rows = spark.createDataFrame([(1, float(a), float(b)) for a, b in zip(y, p)] + [(2, 3.0, 4.0), (2, 3.0, 5.0)], "g int, y double, p double")
     found = {r["g"]: r["r2"] for r in regression_metrics(rows, "y", "p", ["g"]).collect()}
     assert found[1] == pytest.approx(np.corrcoef(y, p)[0, 1] ** 2, rel=1e-6) and found[2] is None
+
+
+def test_forests_learn_from_each_row_through_counts(spark):
+    rows = spark.range(4000).selectExpr("id as PassengerId", "cast(id % 4 as double) as a", "cast(id % 2 as double) as b", "cast(id % 4 = 3 as double) as __label")
+    bins, widths, counts = training_rows(rows, ["a", "b"], ForestSettings(folds=5))
+    learnt = weighted(counts)
+    assert widths == [4, 2] and counts.count() == 4 and learnt.count() == 20  # the equal rows of a fold are one
+    assert learnt.agg({"__weight": "sum"}).first()[0] == 4000
+    settings = ForestSettings(num_trees=5, max_depth=2, min_node_rows=600)
+    forest = settings.fit(RandomForestClassifier, learnt, 2)
+    right = forest.transform(VectorAssembler(inputCols=bins.getOutputCols(), outputCol="__features").transform(bins.transform(rows)))
+    assert right.filter("prediction != __label").isEmpty()
+    held = min(tree.toDebugString.count("Predict") for tree in forest.trees)
+    assert held >= 2  # leaves of about 1,000 rows are allowed, though they hold 5 weighted ones
