@@ -17,16 +17,14 @@ WORDS, SIMILAR = 5, 0.8
 #: Independent sketches per text, and the shingles that each samples. Two texts at the least similarity agree in a
 #: sketch with a chance of 0.8 ** 4, so all 20 miss such a pair three times in 100,000.
 SKETCHES, SAMPLE = 20, 4
-#: Ways to split a large bucket, levels of each, and minima that a level goes by; and minima in all, by which texts are judged alike.
-SPLITS, LEVELS, MINIMA, JUDGED = 16, 6, 2, 384
+#: Different shingles that are counted at a time.
+WIDTH = 4096
 
 _RNG = np.random.default_rng(5)
 _WORD = _RNG.integers(1, 1 << 63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ORDER = _RNG.integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = _RNG.integers(1, 1 << 63, SAMPLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_LEAST = _RNG.integers(1, 1 << 63, JUDGED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that each bit depends on all."""
@@ -68,12 +66,21 @@ def sketches(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The shingle that comes first in each of many random orders; two texts agree in a share of them near Jaccard's coefficient."""
-    out = np.full(len(_LEAST), np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        out = np.minimum(out, (shingles[at:at + 4096] * _LEAST[:, None]).min(1))
-    return mixed(out)
+def shared(shingles: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each text of ``left`` shares with each of ``right``, in whatever order; both number the texts in ``shingles``."""
+    text = np.repeat(np.arange(len(shingles)), [len(x) for x in shingles])
+    _, column, held = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    several = held[column] > 1  # a shingle of one text is shared by none
+    text, column = text[several], (np.cumsum(held > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    found = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int((held > 1).sum()), WIDTH):
+        now = slice(*np.searchsorted(column, [start, start + WIDTH]))
+        has = np.zeros((len(shingles), WIDTH), np.float32)
+        has[text[now], column[now] - start] = 1
+        found += has[left] @ has[right].T
+    return found
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:

@@ -1,5 +1,7 @@
 """Classes of near duplicates against all pairs compared, on made-up crowds of altered copies."""
 
+from itertools import permutations
+
 import numpy as np
 
 from shipwright.llm import near_duplicates
@@ -55,3 +57,18 @@ def test_classes_are_those_of_all_pairs(spark):
             reached |= new
             new = {x for a, b in links for x in ((a,) if b in new else (b,) if a in new else ())} - reached
         assert members <= reached
+
+
+def test_rearranged_texts_lose_no_link(spark, monkeypatch):
+    """Texts of the same passages in another order share nearly all shingles, so only comparing them all finds the similar ones."""
+    rng = np.random.default_rng(3)
+    passages, texts = [" ".join(f"p{p}w{i}" for i in range(300)) for p in range(6)], []
+    for i, order in enumerate(rng.permutation(list(permutations(range(6))))[:200]):
+        text = " ".join(passages[p] for p in order)
+        texts += [text, text.replace("p3w30", f"x{i}")]
+    rows = [(i, i, len(labelled_shingles(t)), t) for i, t in enumerate(texts)]
+    rows = spark.createDataFrame(rows, "node long, component long, length long, text string")
+    wanted = {(i, i + 1) for i in range(0, 400, 2)}
+    assert {(min(p), max(p)) for p in near_duplicates._linked(near_duplicates._apart(rows), rows).collect()} == wanted
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 90)
+    assert {(min(p), max(p)) for p in near_duplicates._apart(rows).collect()} == wanted
