@@ -34,7 +34,7 @@ from shipwright.session import stored
 #: Texts of a mixed bucket that are compared with the others after the first one.
 LEADERS = 8
 #: Texts of a block, and their shingles, at about most.
-BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1 << 20
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 1 << 18
 
 
 @arrow_udf(StructType().add("sketches", ArrayType(LongType())).add("length", LongType()))
@@ -66,8 +66,7 @@ def _links(keys: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
     node, component, block = (texts[c].to_numpy().copy() for c in ("node", "component", "block"))
     shingles = [labelled_shingles(t) for t in texts["text"].to_pylist()]
     length, left, right = np.array([len(x) for x in shingles]), np.flatnonzero(block == low), np.flatnonzero(block == high)
-    needed = np.ceil(SIMILAR * (length[left][:, None] + length[right]) / (1 + SIMILAR) - 1e-9)
-    near = (shared(shingles, left, right) >= needed) & (component[left][:, None] != component[right])
+    near = (shared(shingles, left, right) >= SIMILAR / (1 + SIMILAR) * (length[left][:, None] + length[right]) - 1e-6) & (component[left][:, None] != component[right])
     links = []
     for a, b in zip(*(side[at].tolist() for side, at in zip((left, right), np.nonzero(np.triu(near) if low == high else near)))):
         if component[a] != component[b] and similarity(shingles[a], shingles[b]) >= SIMILAR:

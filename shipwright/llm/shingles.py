@@ -18,7 +18,7 @@ WORDS, SIMILAR = 5, 0.8
 #: sketch with a chance of 0.8 ** 4, so all 20 miss such a pair three times in 100,000.
 SKETCHES, SAMPLE = 20, 4
 #: Different shingles that are counted at a time.
-WIDTH = 4096
+WIDTH = 1024
 
 _RNG = np.random.default_rng(5)
 _WORD = _RNG.integers(1, 1 << 63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
