@@ -29,7 +29,7 @@ def number_distance(train: DataFrame, test: DataFrame) -> DataFrame:
     """The largest gap between the two tables' shares of values up to any x, for (column_name, x) rows."""
     steps = _counted(train, test, "x")
     for table in ("a", "b"):
-        steps = running_count(steps, ["column_name"], ["x"], table).withColumnsRenamed(
+        steps = running_count(checkpointed(steps), ["column_name"], ["x"], table).withColumnsRenamed(
             {"__C": f"upto_{table}", "__n": f"all_{table}"}).select("column_name", "x", "a", "b", *[
                 c for t in ("a", "b") if t <= table for c in (f"upto_{t}", f"all_{t}")])
     gap = F.abs(F.try_divide("upto_a", "all_a") - F.try_divide("upto_b", "all_b"))

@@ -108,3 +108,22 @@ def test_forests_learn_from_each_row_through_counts(spark):
     assert right.filter("prediction != __label").isEmpty()
     held = min(tree.toDebugString.count("Predict") for tree in forest.trees)
     assert held >= 2  # leaves of about 1,000 rows are allowed, though they hold 5 weighted ones
+
+
+def test_folds_and_bins_move_each_row_once(spark, monkeypatch):
+    plans, kept = [], joint_forests.stored
+    monkeypatch.setattr(joint_forests, "stored", lambda rows, name: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or kept(rows, name))
+    rows = spark.range(4000).selectExpr("id as PassengerId", "cast(id % 40 as double) as a", "cast(id % 2 as double) as __label")
+    _, _, counts = training_rows(rows, ["a"], ForestSettings(folds=5), strata="__label")
+    assert counts.selectExpr("sum(aggregate(counts, 0L, (a, b) -> a + b))").first()[0] == 4000
+    moved = [line for line in plans[0].splitlines() if "Exchange hashpartitioning" in line and "codes" not in line and "__b" in line]
+    assert len(moved) == 1 and "SortMergeJoin" not in plans[0]  # only to rank rows; where ranks begin is broadcast
+
+
+def test_bins_come_from_the_same_rows_whatever_the_keys(spark, monkeypatch):
+    monkeypatch.setattr(joint_forests, "SAMPLE", 50)
+    for key in ("id", "id div 1000", "cast(null as long)"):
+        rows = spark.range(2000).selectExpr(f"{key} as k", "cast(id as double) as a" if key == "id" else "cast(id % 3 as double) as a")
+        want = sorted({r.a for r in rows.selectExpr("*", "xxhash64(k) as h").orderBy("h", "k").limit(50).collect()})
+        found = joint_forests.bin_starts(rows, ["a"], "k", 64)[0]
+        assert len(found) == len(want) - 1 and (key != "id" or found == want[1:])
